@@ -1,15 +1,32 @@
 """Reference SQL for the jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file is DuckDB SQL over views named like the input
-tables; the tests compare every job with its file.
+tables. A file whose first line is ``-- extends clean`` continues the common
+``WITH`` clauses of ``_clean_cte.sql`` (the clean listings and their split).
+The tests compare every job with its file.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+EXTENDS_CLEAN = "-- extends clean"
+
+
+def _folder():
+    return resources.files("pricewatch.plans") / "sql"
+
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files("pricewatch.plans") / "sql"
-    return {p.name[:-4]: p.read_text(encoding="utf-8")
-            for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}
+    folder = _folder()
+    cte = (folder / "_clean_cte.sql").read_text(encoding="utf-8").rstrip()
+    out = {}
+    for p in sorted(folder.iterdir(), key=lambda p: p.name):
+        if not p.name.endswith(".sql") or p.name.startswith("_"):
+            continue
+        text = p.read_text(encoding="utf-8")
+        if text.startswith(EXTENDS_CLEAN):
+            body = text[len(EXTENDS_CLEAN):].lstrip("\n")
+            text = cte + ("\n" if body.startswith(",") else "\n") + body
+        out[p.name[:-4]] = text
+    return out
