@@ -3,7 +3,8 @@
 Spark's CSV writer trims outer spaces and its reader splits quoted line
 breaks unless told otherwise; these options keep values exact: every field
 quoted with doubled quotes, no trimming on either side, multi-line records
-on read, and only an unquoted empty field read as null.
+on read. Null is written as the token ``\\N`` and an empty string as ``""``,
+so both survive the trip.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Marks a null field; an empty string is written as a quoted empty field.
+NULL_TOKEN = "\\N"
+
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "sep": ",",
            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -18,12 +22,12 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"', "sep": ",",
 def write_csv(df: DataFrame, path: str) -> None:
     """Write with one header line per file, replacing what the target held."""
     (df.write.mode("overwrite").options(**_COMMON)
-     .option("quoteAll", "true").option("nullValue", "").option("emptyValue", '""')
+     .option("quoteAll", "true").option("nullValue", NULL_TOKEN).option("emptyValue", '""')
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by ``write_csv`` with a declared schema."""
     return (spark.read.options(**_COMMON).option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", NULL_TOKEN).option("emptyValue", "")
             .option("mode", "FAILFAST").schema(schema).csv(path))
