@@ -208,10 +208,10 @@ def drift_gate(results: DataFrame, groups: Sequence[str] = (), min_drifted: int
                       (F.col("n_drifted") >= min_drifted).alias("retrain"), "drifted_features")
 
 
-def category_drift_summary(results: DataFrame) -> DataFrame:
-    """Per category column: levels tested, levels drifted, largest d and its feature."""
+def category_drift_summary(results: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per (groups..., category column): levels tested, levels drifted, largest d and its feature."""
     ind = results.where(F.col("source_column") != F.col("feature"))
-    return ind.groupBy("source_column").agg(
+    return ind.groupBy(*groups, "source_column").agg(
         F.count(F.lit(1)).alias("n_levels"), F.count_if("drifted").alias("n_drifted"),
         F.max("d").alias("max_d"),
         F.max_by("feature", F.struct(F.col("d"), (-F.col("position")).alias("p"))).alias("max_feature"))

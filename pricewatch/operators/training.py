@@ -40,6 +40,10 @@ def fit_forest(train: DataFrame, manifest: Manifest, params: ForestParams = FORE
     """
     data = train.select(F.col(label).cast("double").alias("label"),
                         *manifest.categories, *[F.col(c).cast("double").alias(c) for c in manifest.numeric])
+    # Tree growth makes many passes over the rows; spread them over every core.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
     data = data.persist()
     try:
         pipeline = Pipeline(stages=[*vector_stages(manifest), forest_estimator(params)])

@@ -96,3 +96,13 @@ def test_sketch_distance_is_close(spark):
     new = spark.createDataFrame([(1, float(x)) for x in b], "g int, x double")
     est = drift.ks_sketch_distance(ref, new, ["x"], ["g"]).first().d_estimate
     assert abs(est - brute_ks(a, b)) <= 0.01
+
+
+def test_category_summary_by_batch_matches_per_feature_rows(spark, sf0001):
+    from pricewatch.plans import monitoring
+    per_feature = monitoring.drift_by_batch(spark, sf0001).where("source_column <> feature").toPandas()
+    summary = {(r.batch_id, r.source_column): r for r in monitoring.category_drift_by_batch(spark, sf0001).collect()}
+    for (b, c), g in per_feature.groupby(["batch_id", "source_column"]):
+        s = summary[(b, c)]
+        assert s.n_levels == len(g) and s.n_drifted == int(g.drifted.sum())
+        assert s.max_d == pytest.approx(g.d.max())
