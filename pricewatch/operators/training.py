@@ -114,14 +114,17 @@ def save_version(model: PipelineModel, manifest: Manifest, folder: str, info: di
     return version
 
 
-def load_version(spark: SparkSession, version: str,
-                 preset: ListingPreset = VEHICLES) -> tuple[PipelineModel, Manifest]:
-    """Reload a stored pipeline and its manifest."""
-    model = PipelineModel.load(f"{version}/pipeline")
+def load_manifest(spark: SparkSession, version: str, preset: ListingPreset = VEHICLES) -> Manifest:
+    """The feature manifest stored with a version."""
     levels = spark.read.parquet(f"{version}/levels")
     by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in preset.category_columns}
     for r in levels.collect():
         by_col.setdefault(r["source_column"], []).append((r["level_rank"], r["level"]))
-    manifest = Manifest(preset.numeric_features, preset.category_columns,
-                        {c: tuple(lv for _, lv in sorted(v)) for c, v in by_col.items()})
-    return model, manifest
+    return Manifest(preset.numeric_features, preset.category_columns,
+                    {c: tuple(lv for _, lv in sorted(v)) for c, v in by_col.items()})
+
+
+def load_version(spark: SparkSession, version: str,
+                 preset: ListingPreset = VEHICLES) -> tuple[PipelineModel, Manifest]:
+    """Reload a stored pipeline and its manifest."""
+    return PipelineModel.load(f"{version}/pipeline"), load_manifest(spark, version, preset)

@@ -34,8 +34,9 @@ RUNS_DDL = ("run_id string, started_at timestamp, model string, n_estimators int
 PROMOTIONS_DDL = ("decided_at timestamp, candidate_version string, production_version string, "
                   "n bigint, production_mae double, candidate_mae double, promote boolean")
 
-# Pipelines fitted in this process, by version, so a save/reload check can
-# compare against the model as it was in memory.
+# Pipelines fitted or loaded in this process, by version. Versions never
+# change once written, so a job loads each model at most once per process, and
+# a save/reload check can compare against the model as it was in memory.
 _FITTED: dict[str, PipelineModel] = {}
 
 
@@ -147,9 +148,12 @@ def current_production_version(spark: SparkSession, data_dir: str) -> str:
 
 
 def load_model(spark: SparkSession, version: str, in_memory: bool = True) -> tuple[PipelineModel, FE.Manifest]:
-    model, manifest = training.load_version(spark, version)
+    """The pipeline and manifest of a version; ``in_memory=False`` always reads the stored files."""
     if in_memory and version in _FITTED:
-        model = _FITTED[version]
+        return _FITTED[version], training.load_manifest(spark, version)
+    model, manifest = training.load_version(spark, version)
+    if in_memory:
+        _FITTED[version] = model
     return model, manifest
 
 
