@@ -71,7 +71,10 @@ class ForestParams:
     max_depth: int = 30
     max_bins: int = 32
     feature_subset: str = "all"
-    max_memory_mb: int = 256
+    # Split-statistics buffer per task. More nodes share each pass over the data, so a
+    # deep forest needs fewer passes; with all features per split the trees are the
+    # same for any value. Each running task holds this much while aggregating.
+    max_memory_mb: int = 1024
     test_size: float = 0.2
     model_name: str = "RandomForestRegressor"
 

@@ -31,6 +31,18 @@ def forest_estimator(params: ForestParams = FOREST, label: str = "label") -> Ran
         cacheNodeIds=True, checkpointInterval=10)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    A small table stored as one file scans as one partition, and scoring it
+    with a deep forest would then run on one core. A table that already has
+    enough partitions, as any large one does, is returned unchanged, so it
+    pays no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_forest(train: DataFrame, manifest: Manifest, params: ForestParams = FOREST,
                label: str = "label") -> PipelineModel:
     """Fit encoder stages and the forest on ``train`` (label plus raw feature columns).
@@ -41,10 +53,7 @@ def fit_forest(train: DataFrame, manifest: Manifest, params: ForestParams = FORE
     data = train.select(F.col(label).cast("double").alias("label"),
                         *manifest.categories, *[F.col(c).cast("double").alias(c) for c in manifest.numeric])
     # Tree growth makes many passes over the rows; spread them over every core.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
-    data = data.persist()
+    data = spread_over_cores(data).persist()
     try:
         pipeline = Pipeline(stages=[*vector_stages(manifest), forest_estimator(params)])
         return pipeline.fit(data)
