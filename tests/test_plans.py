@@ -21,3 +21,26 @@ def test_clean_filters_reach_the_scan(spark, sf0001):
     plan = _plan(listings.clean_frame(spark, sf0001))
     assert "PushedFilters: [IsNotNull(price), GreaterThan(price,500)" in plan
     assert "description" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_request_body_is_parsed_once_under_a_filter(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from pricewatch.operators import scoring
+
+    checked = scoring.validated(serving.requests(spark, sf0001))
+    rejected = checked.where(~F.col("accepted")).select("request_id", "reasons")
+    assert _plan(rejected).count("parseJson(") == 1
+    features = scoring.request_features(checked, ("request_id",))
+    assert _plan(features).count("parseJson(") == 1
+
+
+def test_unparseable_bodies_keep_their_row(spark):
+    from pricewatch.operators import scoring
+
+    # Bodies made up for the test: an object, a cut-off object, an array, plain text and null.
+    bodies = ['{"odometer": 1, "car_age": 2}', '{"odometer": 1, "car', '[1, 2]', 'text', None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id long, body string")
+    out = scoring.with_parsed_body(df).collect()
+    assert sorted(r.request_id for r in out) == [0, 1, 2, 3, 4]
+    assert [r.request_id for r in out if r[scoring.PARSED] is not None] == [0]
