@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from pricewatch.functions.distribution import DEFAULT_BUCKETS, bucket_bounds, bucket_of, unpivot_columns
 from pricewatch.operators.features import Manifest
+from pricewatch.session import cut_lineage
 
 ALPHA = 0.05
 MIN_DRIFTED = 2
@@ -64,10 +65,17 @@ def ks_numeric(reference: DataFrame, incoming: DataFrame, features: Sequence[str
     feature, even when all its values are null.
     """
     groups = list(groups)
-    ref_pts = (_long_values(reference, features, []).groupBy("feature", "value")
-               .agg(F.count(F.lit(1)).alias("c_ref")))
-    new_pts = (_long_values(incoming, features, groups).groupBy(*groups, "feature", "value")
-               .agg(F.count(F.lit(1)).alias("c_new")))
+    # Each side is reduced to counts per distinct value once; every later step
+    # reads the stored counts, so the inputs are scanned once each. The
+    # incoming counts keep one null-value row per (group, feature), which
+    # lists every incoming group without another scan.
+    ref_pts = cut_lineage(_long_values(reference, features, []).groupBy("feature", "value")
+                          .agg(F.count(F.lit(1)).alias("c_ref")))
+    new_long = unpivot_columns(incoming, groups, features, "feature", "value", "double")
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    new_all = cut_lineage(new_long.groupBy(*groups, "feature", F.when(usable, F.col("value")).alias("value"))
+                          .agg(F.count(F.lit(1)).alias("c_new")))
+    new_pts = new_all.where(F.col("value").isNotNull())
 
     all_values = ref_pts.select("feature", "value").unionByName(new_pts.select("feature", "value"))
     bounds = bucket_bounds(all_values, ["feature"], "value", n_buckets)
@@ -119,7 +127,7 @@ def ks_numeric(reference: DataFrame, incoming: DataFrame, features: Sequence[str
     d = (at_new.join(n_ref, "feature", "left").join(n_new, [*groups, "feature"])
          .groupBy(*groups, "feature").agg(F.max(F.when(F.col("n_ref") > 0, gap)).alias("d")))
 
-    skeleton = (incoming.select(*groups).distinct() if groups
+    skeleton = (new_all.select(*groups).distinct() if groups
                 else incoming.sparkSession.range(1).select())
     skeleton = skeleton.select(*groups, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
     return (skeleton.join(n_ref, "feature", "left").join(n_new, [*groups, "feature"], "left")
@@ -139,16 +147,23 @@ def ks_indicators(reference: DataFrame, incoming: DataFrame, manifest: Manifest,
     cats = list(manifest.categories)
 
     def level_counts(df: DataFrame, gs: list[str]) -> DataFrame:
-        return (unpivot_columns(df, gs, cats, "source_column", "level")
-                .where(F.col("level").isNotNull())
-                .groupBy(*gs, "source_column", "level").agg(F.count(F.lit(1)).alias("c")))
-
-    ref_c = level_counts(reference, []).withColumnRenamed("c", "c_ref")
-    new_c = level_counts(incoming, groups).withColumnRenamed("c", "c_new")
+        # Null levels are counted too: summed over one column they give the
+        # side's row count, so no separate count scans the input again.
+        return cut_lineage(unpivot_columns(df, gs, cats, "source_column", "level")
+                           .groupBy(*gs, "source_column", "level").agg(F.count(F.lit(1)).alias("c")))
+
+    def row_counts(counts: DataFrame, gs: list[str], name: str) -> DataFrame:
+        one_column = counts.where(F.col("source_column") == cats[0])
+        return (one_column.groupBy(*gs).agg(F.sum("c").alias(name)) if gs
+                else one_column.agg(F.coalesce(F.sum("c"), F.lit(0)).alias(name)))
+
+    ref_all = level_counts(reference, [])
+    new_all = level_counts(incoming, groups)
+    ref_c = ref_all.where(F.col("level").isNotNull()).withColumnRenamed("c", "c_ref")
+    new_c = new_all.where(F.col("level").isNotNull()).withColumnRenamed("c", "c_new")
     # The reference row count is a single number the driver reads once.
-    n_ref = reference.count()
-    n_new = (incoming.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_new")) if groups
-             else incoming.agg(F.count(F.lit(1)).alias("n_new")))
+    n_ref = row_counts(ref_all, [], "n").first()["n"]
+    n_new = row_counts(new_all, groups, "n_new")
     features = n_new.select(*groups, "n_new", F.inline(manifest.indicator_array()),
                             F.lit(n_ref).cast("long").alias("n_ref"))
     out = (features.join(ref_c, ["source_column", "level"], "left")

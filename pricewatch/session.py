@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "pricewatch",
@@ -62,3 +62,20 @@ def workspace(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.md5(absolute.encode("utf-8")).hexdigest()[:10]
     name = os.path.basename(absolute.rstrip("/")) or "data"
     return f"{shared_folder(spark)}/pricewatch/{name}-{tag}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the shared checkpoint folder.
+
+    Later uses read the stored rows instead of recomputing ``df`` from its
+    sources, and a lost executor re-reads them rather than replaying the
+    whole plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # Writing a checkpoint recomputes its input unless that input is cached,
+    # so the rows are cached for the write and released once stored.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
