@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewatch.session import cut_lineage
+
 DEFAULT_BUCKETS = 32
 
 
@@ -68,7 +70,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     Returns keys, ``n`` and one double column per entry of ``probs``.
     """
     keys = list(keys)
-    pts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    # The counts per distinct value feed the bucket edges, the bucket totals
+    # and the group sizes; they are stored once so the input is scanned once.
+    pts = cut_lineage(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
     ranked = running_totals(pts, keys, value, "_c", "_cum", n_buckets)
     n = pts.groupBy(*keys).agg(F.sum("_c").alias("n"))
     with_n = ranked.join(n, keys)
