@@ -22,6 +22,7 @@ as a JVM-side higher-order expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,36 @@ def _long_values(df: DataFrame, features: Sequence[str], groups: Sequence[str])
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def ks_numeric(reference: DataFrame, incoming: DataFrame, features: Sequence[str],
+def _value_counts(reference: DataFrame, features: Sequence[str]) -> DataFrame:
+    return cut_lineage(_long_values(reference, features, []).groupBy("feature", "value")
+                       .agg(F.count(F.lit(1)).alias("c_ref")))
+
+
+def _level_counts(df: DataFrame, cats: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    # Null levels are counted too: summed over one column they give the
+    # side's row count, so no separate count scans the input again.
+    return cut_lineage(unpivot_columns(df, list(groups), list(cats), "source_column", "level")
+                       .groupBy(*groups, "source_column", "level").agg(F.count(F.lit(1)).alias("c")))
+
+
+@dataclass(frozen=True)
+class ReferenceCounts:
+    """A reference side reduced and stored once: counts per numeric value and per level.
+
+    Testing many incoming tables (or every micro-batch of a stream) against one
+    baseline then reads these counts instead of reducing the baseline again.
+    """
+
+    values: DataFrame
+    levels: DataFrame
+
+
+def reference_counts(reference: DataFrame, manifest: Manifest) -> ReferenceCounts:
+    return ReferenceCounts(_value_counts(reference, manifest.numeric),
+                           _level_counts(reference, manifest.categories, []))
+
+
+def ks_numeric(reference: DataFrame | ReferenceCounts, incoming: DataFrame, features: Sequence[str],
                groups: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact KS distance per (groups..., feature) of ``incoming`` against ``reference``.
 
@@ -69,8 +99,8 @@ def ks_numeric(reference: DataFrame, incoming: DataFrame, features: Sequence[str
     # reads the stored counts, so the inputs are scanned once each. The
     # incoming counts keep one null-value row per (group, feature), which
     # lists every incoming group without another scan.
-    ref_pts = cut_lineage(_long_values(reference, features, []).groupBy("feature", "value")
-                          .agg(F.count(F.lit(1)).alias("c_ref")))
+    ref_pts = (reference.values.where(F.col("feature").isin(*features))
+               if isinstance(reference, ReferenceCounts) else _value_counts(reference, features))
     new_long = unpivot_columns(incoming, groups, features, "feature", "value", "double")
     usable = F.col("value").isNotNull() & ~F.isnan("value")
     new_all = cut_lineage(new_long.groupBy(*groups, "feature", F.when(usable, F.col("value")).alias("value"))
@@ -136,7 +166,7 @@ def ks_numeric(reference: DataFrame, incoming: DataFrame, features: Sequence[str
                     F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"), "d"))
 
 
-def ks_indicators(reference: DataFrame, incoming: DataFrame, manifest: Manifest,
+def ks_indicators(reference: DataFrame | ReferenceCounts, incoming: DataFrame, manifest: Manifest,
                   groups: Sequence[str] = ()) -> DataFrame:
     """Distance of every indicator feature: |share_ref - share_new| of its level.
 
@@ -146,19 +176,14 @@ def ks_indicators(reference: DataFrame, incoming: DataFrame, manifest: Manifest,
     groups = list(groups)
     cats = list(manifest.categories)
 
-    def level_counts(df: DataFrame, gs: list[str]) -> DataFrame:
-        # Null levels are counted too: summed over one column they give the
-        # side's row count, so no separate count scans the input again.
-        return cut_lineage(unpivot_columns(df, gs, cats, "source_column", "level")
-                           .groupBy(*gs, "source_column", "level").agg(F.count(F.lit(1)).alias("c")))
-
     def row_counts(counts: DataFrame, gs: list[str], name: str) -> DataFrame:
         one_column = counts.where(F.col("source_column") == cats[0])
         return (one_column.groupBy(*gs).agg(F.sum("c").alias(name)) if gs
                 else one_column.agg(F.coalesce(F.sum("c"), F.lit(0)).alias(name)))
 
-    ref_all = level_counts(reference, [])
-    new_all = level_counts(incoming, groups)
+    ref_all = (reference.levels.where(F.col("source_column").isin(*cats))
+               if isinstance(reference, ReferenceCounts) else _level_counts(reference, cats, []))
+    new_all = _level_counts(incoming, cats, groups)
     ref_c = ref_all.where(F.col("level").isNotNull()).withColumnRenamed("c", "c_ref")
     new_c = new_all.where(F.col("level").isNotNull()).withColumnRenamed("c", "c_new")
     # The reference row count is a single number the driver reads once.
@@ -193,7 +218,7 @@ def ks_p_value(d: Column, n_ref: Column, n_new: Column) -> Column:
         .when(x < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def drift_table(reference: DataFrame, incoming: DataFrame, manifest: Manifest,
+def drift_table(reference: DataFrame | ReferenceCounts, incoming: DataFrame, manifest: Manifest,
                 groups: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
     """Per (groups..., feature): source_column, n_ref, n_new, d, p_value, drifted, position."""
     groups = list(groups)

@@ -4,6 +4,7 @@ Rows of one weekly batch can arrive over several micro-batches. Each
 micro-batch is first staged into a folder named by its id (replaced on
 replay); the drift test is then recomputed for the weekly batches it touched,
 over all their staged rows, and their result partitions are replaced. The
+baseline is reduced to stored counts once, when the stream starts. The
 final table therefore equals the batch computation whatever the micro-batch
 boundaries, and a replay never doubles a row.
 """
@@ -21,7 +22,8 @@ from pricewatch.streaming.sources import parquet_stream, run_available
 RESULT_DDL = "batch_id int, n_rows bigint, n_drifted bigint, retrain boolean, drifted_features array<string>"
 
 
-def batch_drift(baseline: DataFrame, rows: DataFrame, manifest: Manifest, key: str = "batch_id") -> DataFrame:
+def batch_drift(baseline: DataFrame | drift.ReferenceCounts, rows: DataFrame, manifest: Manifest,
+                key: str = "batch_id") -> DataFrame:
     """n_rows, n_drifted, retrain and drifted feature names per weekly batch."""
     results = drift.drift_table(baseline, rows, manifest, [key])
     gate = drift.drift_gate(results, [key])
@@ -33,6 +35,8 @@ def start_drift_stream(spark: SparkSession, baseline: DataFrame, manifest: Manif
                        staging: str, results: str, checkpoint: str, glob: str | None = None,
                        available_now: bool = True, max_files: int | None = None):
     stream = parquet_stream(spark, source, SCHEMAS["listing_batches"], glob, max_files)
+    # The baseline is reduced to stored counts once; every micro-batch reads them.
+    reference = drift.reference_counts(baseline, manifest)
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staging}/epoch={epoch}")
@@ -42,7 +46,7 @@ def start_drift_stream(spark: SparkSession, baseline: DataFrame, manifest: Manif
             return
         staged = spark.read.schema(SCHEMAS["listing_batches"]).parquet(staging).where(
             F.col("batch_id").isin(touched))
-        out = batch_drift(baseline, staged, manifest)
+        out = batch_drift(reference, staged, manifest)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(results))
 

@@ -106,3 +106,15 @@ def test_category_summary_by_batch_matches_per_feature_rows(spark, sf0001):
         s = summary[(b, c)]
         assert s.n_levels == len(g) and s.n_drifted == int(g.drifted.sum())
         assert s.max_d == pytest.approx(g.d.max())
+
+
+def test_stored_reference_counts_give_the_same_table(spark, sf0001):
+    from pricewatch.plans import monitoring
+    train, _, manifest = monitoring._sides(spark, sf0001)
+    incoming = monitoring.incoming(spark, sf0001)
+    cols = ["batch_id", "feature", "n_ref", "n_new", "d", "p_value", "drifted"]
+    direct = drift.drift_table(train, incoming, manifest, ["batch_id"]).select(*cols)
+    stored = drift.drift_table(drift.reference_counts(train, manifest), incoming, manifest,
+                               ["batch_id"]).select(*cols)
+    assert direct.count() > 0
+    assert direct.exceptAll(stored).count() == 0 and stored.exceptAll(direct).count() == 0
