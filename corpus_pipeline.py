@@ -42,8 +42,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Rows that repeat an id are all emitted as often as the most frequent of them.
     """
     copies = stored(mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0")
-                    .groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
-    return (docs.join(copies, "doc_id")
+                    .groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")), "copies")
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 

@@ -1,6 +1,6 @@
 """Main text of web pages: the contiguous region of a page with the highest score.
 
-Words score positive and tags negative. The weights are log ratios learned from
+Words score positive, except in links, and tags negative. The weights are log ratios learned from
 pages that mark their main part themselves, so a tag that is as common inside the
 main part as elsewhere, such as a paragraph, costs nothing.
 """
@@ -24,10 +24,10 @@ UNSEEN = "script style template noscript head title svg math iframe object selec
 #: Elements that never hold main text, by their meaning.
 ASIDE = set("nav footer aside form button dialog menu".split())
 #: Words in a class or id that mark an element as something other than main text.
-ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification
-    overlay pager pagination popup promo promotion recommended related replies respond share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split())
+ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
+    notification overlay pager pagination popup promo promotion recommended related replies respond share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu form".split())
 #: Elements that mark a page's main part, and those that are never taken for an aside by their names.
 MAIN = {"article", "main"}
@@ -47,17 +47,25 @@ _NAME_PARTS = re.compile(r"[^a-z]+")
 
 @dataclass
 class Weights:
-    """``word`` is above 0; a tag that ``tags`` lacks scores ``other``; all tags score 0 or less."""
+    """``word`` is above 0; all tags score 0 or less. A tag that ``tags`` lacks scores as in PLAIN_TAGS, or OTHER."""
 
     word: float
     tags: dict[str, float]
-    other: float
 
+    def of_tag(self, name: str) -> float:
+        return self.tags.get(name, PLAIN_TAGS.get(name, OTHER))
 
+
+#: Tags that structure prose, and those of lists, tables and quotations.
+PLAIN_TAGS = dict.fromkeys("p br b i em strong h1 h2 h3 h4 h5 h6 sub sup".split(), 0.0) | dict.fromkeys(
+    "ul ol li dl dt dd blockquote pre code figure figcaption table thead tbody tr th td".split(), -0.5)
+OTHER = -1.5
 #: For collections in which no page marks its main part.
-PLAIN_WEIGHTS = Weights(0.5, {t: 0.0 for t in ("p", "br", "b", "i", "em", "strong", "h1")}, -1.5)
+PLAIN_WEIGHTS = Weights(0.5, {})
 #: The share of a region's score that the element around it needs to be taken whole.
 WHOLE = 0.7
+#: Words that may stand between a page's title and its text, such as a date and the author.
+BYLINE_WORDS = 30
 #: The lowest weight of a tag: pages of one make say little about what the main part of others can hold.
 LOWEST = -2.0
 
@@ -176,7 +184,28 @@ def learn_weights(pages: DataFrame, sample: int = 1000, html_col: str = "html")
     if not all_in or not all_out:
         return PLAIN_WEIGHTS
     ratio = {r["token"]: math.log((r["i"] + 1) / (all_in + 1) * (all_out + 1) / (r["o"] + 1)) for r in rows}
-    return Weights(max(ratio.pop("text", 0.0), 0.1), {t: max(min(v, 0.0), LOWEST) for t, v in ratio.items()}, -1.5)
+    return Weights(max(ratio.pop("text", 0.0), 0.1), {t: max(min(v, 0.0), LOWEST) for t, v in ratio.items()})
+
+
+def _whole(region: tuple[int, int], best: float, elements: list, ends: list[int],
+           sums: list[float], prose: list[int], linked: list[int]) -> tuple[int, int]:
+    """The element around a region if it belongs to the text too, else the region.
+
+    Short blocks at either end cost more than they add. They belong to the text
+    if the element scores nearly as high as the region, or if what it adds is
+    prose rather than links.
+    """
+    around = [(ends[at] - at, at, name) for at, name, _ in elements if at <= region[0] and ends[at] >= region[1]]
+    if not around:
+        return region
+    _, at, name = min(around)
+    end = ends[at]
+
+    def added(words: list[int]) -> int:
+        return words[end] - words[at] - (words[region[1]] - words[region[0]])
+
+    is_prose = name not in ("html", "body") and 2 * added(linked) <= added(prose) <= prose[region[1]] - prose[region[0]]
+    return (at, end) if is_prose or sums[end] - sums[at] >= WHOLE * best else region
 
 
 def extract(page: str | None, weights: Weights) -> str:
@@ -186,10 +215,19 @@ def extract(page: str | None, weights: Weights) -> str:
     for start, end in _asides(tokens, ends, elements):
         skipped[start:end] = [True] * (end - start)
 
-    best, region, lowest, begin, sums = 0.0, (0, 0), 0.0, 0, [0.0]
+    # Running sums over the tokens: scores, and words outside and inside of links.
+    in_link, until = [False] * len(tokens), 0
+    for at, name, _ in elements:
+        if name == "a" and ends[at] > until:
+            in_link[max(at, until):ends[at]] = [True] * (ends[at] - max(at, until))
+            until = ends[at]
+    best, region, lowest, begin, sums, prose, linked = 0.0, (0, 0), 0.0, 0, [0.0], [0], [0]
     for i, (name, text) in enumerate(tokens):
-        score = weights.word * len(text.split()) if name == "text" else weights.tags.get(name, weights.other)
-        sums.append(sums[-1] + (0.0 if skipped[i] else score))
+        words = len(text.split()) if name == "text" and not skipped[i] else 0
+        prose.append(prose[-1] + (0 if in_link[i] else words))
+        linked.append(linked[-1] + (words if in_link[i] else 0))
+        score = 0.0 if skipped[i] or name == "text" else weights.of_tag(name)
+        sums.append(sums[-1] + score + weights.word * (prose[-1] - prose[-2]))
         if sums[-1] <= lowest:
             lowest, begin = sums[-1], i + 1
         elif sums[-1] - lowest > best:
@@ -201,11 +239,13 @@ def extract(page: str | None, weights: Weights) -> str:
     if shared and (most := max(s[0] for s in shared)) > 0:
         region = min((s for s in shared if s[0] == most), key=lambda s: s[1])[2:]
     elif best:
-        # Short blocks at either end cost more than they add. They belong to the text if the
-        # element around the region scores nearly as high as the region.
-        around = [(ends[at] - at, at) for at, name, _ in elements if at <= region[0] and ends[at] >= region[1]]
-        if around and sums[ends[at := min(around)[1]]] - sums[at] >= WHOLE * best:
-            region = (at, ends[at])
+        region = _whole(region, best, elements, ends, sums, prose, linked)
+        titles = [at for at, name, _ in elements if name == "h1" and not skipped[at]]
+        before = bisect(titles, region[0])
+        if before and before == bisect(titles, region[1]):
+            title = titles[before - 1]
+            if (prose[region[0]] + linked[region[0]]) - (prose[ends[title]] + linked[ends[title]]) <= BYLINE_WORDS:
+                region = (title, region[1])
 
     blocks, block = [], []
     for i in range(*region):

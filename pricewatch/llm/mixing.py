@@ -2,17 +2,23 @@
 
 A source's documents stand in a fixed order, largest first. Each adds its
 expected number of copies to a running sum that starts at one random offset, and
-is emitted once for every whole number that the sum crosses.
+is emitted once for every whole number that the sum crosses. What the largest
+documents put in too much or too little, the smaller ones make up for: their
+expected number of copies follows from the words still missing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricewatch.llm.frames import in_global_order, part_offsets
+from pricewatch.llm.frames import in_global_order, part_offsets, stored
 
+#: Documents above these shares of their source's target are drawn before the others.
+LARGE = (0.1, 0.02)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,10 +56,11 @@ def mix_sources(docs: DataFrame, weights: list[int], max_repeats: float = 3, see
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often each document enters a mix as large as ``docs``, its sources weighted by ``weights``.
 
-    Sizes are words. All documents of a source are expected equally often, so
-    the words taken from it miss its target by about one document at most, and
-    no document is emitted more than ``max_repeats`` times, rounded up. The
-    offsets depend on ``seed`` and the source's name alone: reruns agree.
+    Sizes are words. Over all offsets, the documents of a source are expected
+    equally often; the words taken from it miss its target by one of its smaller
+    documents at most, if it has enough of them. No document is emitted more
+    than ``max_repeats`` times, rounded up. The offset depends on ``seed`` and
+    the source's name alone: reruns agree.
     Documents without words are ordered last in their source and copied alike.
 
     Returns one row per document: id, size, source_size, target (its source's),
@@ -64,16 +71,32 @@ def mix_sources(docs: DataFrame, weights: list[int], max_repeats: float = 3, see
     order = [F.col("source").asc(), F.col("size").desc(), F.col("id").asc()]
     placed = in_global_order(sized, order, "mix-sizes")
     offsets = part_offsets(placed, ["source"], rows_before=F.count(F.lit(1)))
-    targets = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
+    targets = stored(source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats),
+                     "mix-targets")
     plan = (offsets.alias("o").join(targets.alias("t"), F.col("o.source").eqNullSafe(F.col("t.source")))
             .select("part", F.col("o.source").alias("of"), "rows_before", "source_size", "target"))
     rank = F.row_number().over(Window.partitionBy("part", "source").orderBy(F.col("size").desc(), F.col("id")))
     ranked = placed.withColumn("rank", rank).alias("d").join(
         plan.alias("p"), (F.col("d.part") == F.col("p.part")) & F.col("d.source").eqNullSafe(F.col("p.of")))
+    group = sum(((F.col("size") <= F.col("target") * share).cast("int") for share in LARGE), F.lit(0))
+    ranked = stored(ranked.select("id", "size", "source", "source_size", "target", group.alias("group"),
+                                  (F.col("rows_before") + F.col("rank")).alias("place")), "mix-places")
+
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 31)) / float(1 << 31)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    place = F.col("rows_before") + F.col("rank")
-    copies = F.floor(rate * place + offset) - F.floor(rate * (place - 1) + offset)
-    return (ranked.withColumn("copies", copies.cast("long"))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+    rate = F.when(F.col("open_size") > 0, F.least(F.greatest(F.col("missing") / F.col("open_size"), F.lit(0.0)),
+                                                  F.lit(float(max_repeats)))).otherwise(0.0)
+    copies = (F.floor(rate * F.col("place") + offset) - F.floor(rate * (F.col("place") - 1) + offset)).cast("long")
+    # Per source: words still missing, and words of the documents not drawn yet.
+    still = targets.select(F.col("source").alias("of"), F.col("target").alias("missing"),
+                           F.col("source_size").alias("open_size"))
+    drawn = []
+    for number in range(len(LARGE) + 1):
+        drawn.append(ranked.where(F.col("group") == number).join(still, F.col("source").eqNullSafe(F.col("of")))
+                     .withColumn("copies", copies).withColumn("taken", F.col("size") * F.col("copies")))
+        if number < len(LARGE):
+            used = drawn[-1].groupBy("source").agg(F.sum("taken").alias("used"), F.sum("size").alias("closed"))
+            still = stored(still.join(used, F.col("source").eqNullSafe(F.col("of")), "left").select(
+                "of", (F.col("missing") - F.coalesce("used", F.lit(0))).alias("missing"),
+                (F.col("open_size") - F.coalesce("closed", F.lit(0))).alias("open_size")), "mix-missing")
+    return reduce(DataFrame.unionAll, drawn).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "copies", "taken")

@@ -21,6 +21,8 @@ from pricewatch.llm.word_hashes import mixed, word_hashes
 #: Bands in each of the two collections, and minhashes in a band. Texts at similarity 0.8 share a key
 #: with probability 0.994, at 0.85 with 0.9995; texts at 0.1 with 0.00006.
 BANDS, ROWS = 8, 3
+#: Stands for a null id.
+NO_ID = -(1 << 63)
 #: Shingles handled at a time when minhashes are taken.
 _BLOCK = 1 << 14
 
@@ -103,11 +105,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     rules a link out). So a bucket of near copies costs one comparison each,
     and no link between classes that share a bucket is lost.
 
-    Ids must not be null; rows that repeat an id count as one document.
+    Rows that repeat an id count as one document, and so do all rows without
+    an id, which sort before the others.
     Returns per row: id, n_shingles, component_id (least id reachable over
     links, itself included), kept (whether the row's id is that one).
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     signed = stored(_signatures(texts, length), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_digest", "n_shingles")
                      .agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right")),
@@ -154,5 +157,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     named = (classes.join(found, F.col("id") == F.col("node"), "left")
              .select("set_digest", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     return (signed.select("id", "n_shingles", "set_digest").join(named, ["set_digest", "n_shingles"], "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+            .withColumn("component_id", F.coalesce("component_id", "id"))
+            .select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "n_shingles",
+                    F.nullif("component_id", F.lit(NO_ID)).alias("component_id"),
+                    (F.col("id") == F.col("component_id")).alias("kept")))

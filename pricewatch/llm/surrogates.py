@@ -33,7 +33,8 @@ _NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
 ENTITY = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",  # mail address
     r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{N}]|\.\d)",  # network address
-    r"(?<![\p{L}\p{N}])\+?\(?\d(?:[ ()/.-]{0,2}\d){8,18}(?![\p{L}\p{N}])",  # telephone, card and account numbers
+    # Telephone, card and account numbers; a date, alone or before a time, is none.
+    r"(?<![\p{L}\p{N}])(?!\d{4}-\d\d-\d\d(?!\d|-))\+?\(?\d(?:[ ()/.-]{0,2}\d){8,18}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",  # social security number
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",  # bank account
     r"(?<![\p{L}\p{N}])(?=[0-9A-Za-z_]*\d)(?=[0-9A-Za-z_]*[A-Za-z])[0-9A-Za-z_]{24,}(?![\p{L}\p{N}])",  # access token
@@ -98,10 +99,10 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         return (F.conv(F.substring(stream, at, 4), 16, 10).cast("int") % 254 + 1).cast("string")
 
     result = (F.when(kind == "mail", F.concat(
-        _replaced_symbols(F.substring_index(entity, "@", 1), stream), F.lit("@"), _picked("example.com example.org example.net", stream, 90)))
-        .when(kind == "network", F.concat_ws(".", F.lit("10"), octet(1), octet(5), octet(9)))
+        _replaced_symbols(F.substring_index(entity, "@", 1), stream), F.substring(stream, 60, min(attempt, 20)), F.lit("@"), _picked("example.com example.org example.net", stream, 90)))
+        .when(kind == "network", F.concat_ws(".", octet(13) if attempt else F.lit("10"), octet(1), octet(5), octet(9)))
         .when(kind == "code", _replaced_symbols(entity, stream)))
-    # Names are few; a further attempt makes them longer, so there are always enough.
+    # Names are few; a further attempt makes them, and mail addresses, longer, so there are always enough.
     for name, words in GIVEN_NAMES.items():
         result = result.when(kind == f"given {name}", F.concat_ws("-", *(_picked(words, stream, 1 + 3 * i) for i in range(min(attempt, 20) + 1))))
     for script, (starts, ends) in SURNAMES.items():
