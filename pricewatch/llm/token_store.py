@@ -14,9 +14,11 @@ ids as little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,60 +31,58 @@ from tokenizers import Tokenizer
 from pricewatch.llm.frames import part_offsets
 
 ID = np.dtype("<u4")
-#: Pieces of text whose ids a worker remembers; the first ones seen are mostly the frequent ones.
-REMEMBERED = 400_000
+#: Pieces of text whose ids a task remembers; the first ones seen are mostly the frequent ones.
+REMEMBERED = 100_000
+#: Pieces that the tokenizer gets at a time, and characters of text.
+PIECES, CHARS = 20_000, 1 << 20
 #: A block is closed at this many bytes of payload.
 BLOCK_BYTES = 1 << 20
 BLOCKS = ("part int, block int, dictionary string, first_id long, last_id long, "
           "doc_ids array<long>, n_tokens array<long>, offsets array<long>, payload binary")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class PieceEncoder:
     """Whole texts to ids, asking the tokenizer only for pieces not seen before.
 
-    A byte-level tokenizer never joins a non-space character with the space
-    after it, so a text may be cut there and its pieces encoded alone.
+    A byte-level tokenizer starts a new token at a single space between other
+    characters, so a text may be cut there and its pieces encoded alone.
     """
 
     def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer = _tokenizer(tokenizer_json)
         self._known: dict[str, bytes] = {}
 
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, ID).tobytes() for x in found]
+    def _encoded(self, pieces: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(pieces), PIECES):
+            for found in self._tokenizer.encode_batch_fast(pieces[at:at + PIECES], add_special_tokens=False):
+                yield np.array(found.ids, ID).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
-        cut = [self._pieces(t) for t in texts]
+        cut = [_pieces(t) for t in texts]
         known = self._known
         unseen = list({p for pieces in cut for p in pieces if p not in known})
         extra = dict(zip(unseen, self._encoded(unseen)))
         room = REMEMBERED - len(known)
-        known.update(list(extra.items())[:max(room, 0)])
+        known.update(islice(extra.items(), max(room, 0)))
         if len(extra) <= room:
             return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
         return [b"".join([known.get(p) or extra.get(p, b"") for p in pieces]) for pieces in cut]
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        # White space next to white space, or the mark used for cutting: the text stays whole.
-        if "\0" in text or any(a in text for a in _DOUBLE_SPACE) or not text.isprintable() and _odd_space(text):
-            return [text]
-        return text.replace(" ", "\0 ").split("\0")
-
 
-_DOUBLE_SPACE = ("  ", "\n ", " \n")
+_CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
-def _odd_space(text: str) -> bool:
-    """Whether white space other than blanks and line ends occurs."""
-    return any(c.isspace() for c in set(text) - {" ", "\n"})
-
-
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_json)
+def _pieces(text: str) -> list[str]:
+    plain = not ("\0" in text or "  " in text or "\n " in text or " \n" in text or text[-1:] == " ")
+    if plain and (text.isprintable() or not any(c.isspace() for c in set(text) - {" ", "\n"})):
+        return text.replace(" ", "\0 ").split("\0")
+    return _CUT.split(text)
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, samples: int = 2000, max_chars: int = 4000,
@@ -112,7 +112,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        encoder, part, block = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, block = PieceEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
 
         def closed() -> pd.DataFrame:
@@ -124,8 +124,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             doc_ids = batch["id"].astype("object").where(batch["id"].notna(), None).tolist()
-            for at in range(0, len(texts), 256):
-                for doc_id, data in zip(doc_ids[at:at + 256], encoder.encode(texts[at:at + 256])):
+            ends = np.cumsum([len(t) for t in texts]) // CHARS
+            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+                at, end = group[0], group[-1] + 1
+                for doc_id, data in zip(doc_ids[at:end], encoder.encode(texts[at:end])):
                     frame = compressor.compress(data + end)
                     ids.append(None if doc_id is None else int(doc_id))
                     counts.append(len(data) // ID.itemsize + 1)
