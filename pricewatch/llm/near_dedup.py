@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.llm.components import components
@@ -70,6 +70,27 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInPandas(sign, "id long, n_shingles long, set_digest long, left array<long>, right array<long>")
 
 
+def _own_shingles(docs: DataFrame, length: int) -> DataFrame:
+    """Per document (id, text), how many of its shingles no other one of ``docs`` has; none: no row."""
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, words in word_hashes(batch["text"]):
+                yield pd.DataFrame({"id": batch["id"].iloc[i], "shingle": shingles(words, length).view(np.int64)})
+
+    return (docs.mapInPandas(explode, "id long, shingle long")
+            .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+            .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+
+
+def _first_shared_key(x: str, y: str) -> Column:
+    """The first table key that two documents have in common."""
+    parts = []
+    for side in ("left", "right"):
+        at = F.array_position(F.zip_with(f"{x}.{side}", f"{y}.{side}", lambda a, b: a == b), True).cast("int") - 1
+        parts += [at, F.get(f"{x}.{side}", at)]
+    return F.xxhash64(*parts)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Exact similarity of the texts of each pair (a, b): columns a, b, distance, linked."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,10 +121,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     Documents with equal sets are one class from the start. In each table
     bucket every class is compared with the least class of the bucket. Members
     that this leaves in another component than the bucket's least class are
-    then compared with the bucket's other members, unless their distances to
-    the least class differ by more than a link allows (the triangle inequality
-    rules a link out). So a bucket of near copies costs one comparison each,
-    and no link between classes that share a bucket is lost.
+    then compared with the bucket's other members, unless a link is ruled out:
+    by their distances to the least class (the triangle inequality), or because
+    too many of their shingles occur nowhere else. So a bucket of near copies
+    costs about one comparison each, and no link between classes that share a
+    bucket is lost.
 
     Rows that repeat an id count as one document, and so do all rows without
     an id, which sort before the others.
@@ -140,15 +162,26 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
                        F.coalesce("least_component", "least").alias("least_component"),
                        F.when(F.col("id") == F.col("least"), 0.0).otherwise(F.col("distance")).alias("distance")))
     members = stored(members, "members")
-    apart = members.where("component <> least_component").alias("x")
-    others = members.where("id <> least_component or distance > 0").withColumnsRenamed(
-        {"n_shingles": "other_size"}).alias("y")
+    # Only buckets with a member apart are looked at again.
+    apart = members.where("component <> least_component").select("key").distinct()
+    again = stored(members.join(apart, "key", "left_semi"), "compared-again")
+    concerned = again.select("id").distinct()
+    own = _own_shingles(texts.join(concerned, "id", "left_semi"), length)
+    details = (concerned.join(classes.select("id", "left", "right"), "id").join(own, "id", "left").na.fill(0, ["own"]))
+    again = stored(again.join(details, "id").select(
+        "*", (F.col("n_shingles") - F.col("own")).alias("common"),
+        (F.col("component") != F.col("least_component")).alias("apart")), "compared-again")
+    x, y = again.where("apart").alias("x"), again.where("id <> least_component or distance > 0").alias("y")
+    # Two sets have no more in common than what each shares with any other.
+    common = F.least("x.common", "y.common")
     allowed = 1 - percent / 100 + 1e-9
-    second = (apart.join(others, "key")
+    second = (x.join(y, "key")
               .where(F.col("x.component") != F.col("y.component"))
+              .where(~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
+              .where(common * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - common) * percent)
               .where(F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= allowed, F.lit(True)))
-              .where(near_size)
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+              .where(F.col("key") == _first_shared_key("x", "y"))
+              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
               .join(compared, ["a", "b"], "left_anti"))
     links = compared.where("linked").select("a", "b").union(
         _linked(second, texts, length, percent).where("linked").select("a", "b"))

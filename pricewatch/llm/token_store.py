@@ -124,10 +124,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             doc_ids = batch["id"].astype("object").where(batch["id"].notna(), None).tolist()
-            ends = np.cumsum([len(t) for t in texts]) // CHARS
-            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                at, end = group[0], group[-1] + 1
-                for doc_id, data in zip(doc_ids[at:end], encoder.encode(texts[at:end])):
+            # Texts are encoded together until they have CHARS characters.
+            cuts = np.flatnonzero(np.diff(np.cumsum([len(t) for t in texts]) // CHARS)) + 1
+            for at, until in zip([0, *cuts], [*cuts, len(texts)]):
+                for doc_id, data in zip(doc_ids[at:until], encoder.encode(texts[at:until])):
                     frame = compressor.compress(data + end)
                     ids.append(None if doc_id is None else int(doc_id))
                     counts.append(len(data) // ID.itemsize + 1)
