@@ -30,7 +30,7 @@ from pricewatch.sources.tables import read_table, table_path
 
 RUNS_DDL = ("run_id string, started_at timestamp, model string, n_estimators int, candidate boolean, "
             "test_size double, random_state int, train_mae double, test_mae double, train_rows bigint, "
-            "test_rows bigint, num_features bigint, training_data_path string, version string")
+            "test_rows bigint, num_features bigint, training_data_path string, version string, input_state string")
 PROMOTIONS_DDL = ("decided_at timestamp, candidate_version string, production_version string, "
                   "n bigint, production_mae double, candidate_mae double, promote boolean")
 
@@ -61,13 +61,21 @@ def read_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """The written clean table and its path, running the cleaning job if it is absent."""
+    """The clean table of the current listings, written anew, and its path."""
+    listings.clean_listings(spark, data_dir)
     path = _paths(spark, data_dir)["clean_listings"]
-    if not table_exists(spark, path):
-        listings.clean_listings(spark, data_dir)
     return spark.read.parquet(path), path
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the listings by their files' names, sizes and modification times; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(table_path(data_dir, "vehicle_listings")))
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest")).first()
+    return f"{row['n']}:{row['digest']}"
+
+
 def with_split(df: DataFrame) -> DataFrame:
     return sampling.train_test_split(df)
 
@@ -91,6 +99,7 @@ def train_run(spark: SparkSession, data_dir: str, candidate: bool = False,
     The vocabulary is learned on the whole input before the split.
     """
     ensure_checkpoint_dir(spark)
+    state = input_state(spark, data_dir)
     paths = _paths(spark, data_dir)
     if table is None:
         source, source_path = clean_table(spark, data_dir)
@@ -116,7 +125,7 @@ def train_run(spark: SparkSession, data_dir: str, candidate: bool = False,
         record = spark.createDataFrame([(
             run_id, started, params.model_name, params.num_trees, candidate, params.test_size,
             params.seed, metrics["train_mae"], metrics["test_mae"], metrics["train_rows"],
-            metrics["test_rows"], metrics["num_features"], source_path, version)], RUNS_DDL)
+            metrics["test_rows"], metrics["num_features"], source_path, version, state)], RUNS_DDL)
         append_table(record, paths["runs"])
         if not candidate:
             write_baseline(data, paths["baseline"])
@@ -127,9 +136,14 @@ def train_run(spark: SparkSession, data_dir: str, candidate: bool = False,
     return out, version
 
 
+def _current_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_runs(spark, data_dir).where(
+        F.col("version").isNotNull() & (F.col("input_state") == input_state(spark, data_dir)))
+
+
 def production_run_version(spark: SparkSession, data_dir: str) -> str:
-    """The latest production run trained on the clean table, training one if none exists."""
-    runs = read_runs(spark, data_dir).where(~F.col("candidate") & F.col("version").isNotNull())
+    """The latest production run trained on the current listings, training one if none exists."""
+    runs = _current_runs(spark, data_dir).where(~F.col("candidate"))
     row = runs.agg(F.max_by("version", "started_at").alias("v")).first()
     if row["v"] is None:
         _, version = train_run(spark, data_dir)
@@ -138,11 +152,12 @@ def production_run_version(spark: SparkSession, data_dir: str) -> str:
 
 
 def current_production_version(spark: SparkSession, data_dir: str) -> str:
-    """Latest production run or promoted candidate, whichever came last."""
-    runs = read_runs(spark, data_dir).where(~F.col("candidate") & F.col("version").isNotNull()) \
-        .select(F.col("version"), F.col("started_at").alias("at"))
-    promos = read_promotions(spark, data_dir).where(F.col("promote") & F.col("candidate_version").isNotNull()) \
-        .select(F.col("candidate_version").alias("version"), F.col("decided_at").alias("at"))
+    """Latest production run or promoted candidate on the current listings, whichever came last."""
+    current = _current_runs(spark, data_dir)
+    runs = current.where(~F.col("candidate")).select("version", F.col("started_at").alias("at"))
+    promos = (read_promotions(spark, data_dir).where("promote")
+              .select(F.col("candidate_version").alias("version"), F.col("decided_at").alias("at"))
+              .join(current.select("version"), "version", "left_semi"))
     row = runs.unionByName(promos).agg(F.max_by("version", "at").alias("v")).first()
     return row["v"] if row["v"] is not None else production_run_version(spark, data_dir)
 
@@ -231,7 +246,7 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     record = spark.createDataFrame([(
         run_id, started, m["model"], FOREST.num_trees, False, FOREST.test_size, FOREST.seed,
         m["train_mae"], m["test_mae"], m["train_rows"], m["test_rows"], m["num_features"],
-        m["training_data_path"], None)], RUNS_DDL)
+        m["training_data_path"], None, None)], RUNS_DDL)
     append_table(record, _paths(spark, data_dir)["runs"])
     return (read_runs(spark, data_dir).where(F.col("run_id") == run_id)
             .select("model", "n_estimators", "candidate", "test_size", "random_state", "train_mae",

@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 
 from pricewatch.plans import models
 from pricewatch.session import workspace
+from pricewatch.sources.tables import table_path
 from pricewatch.streaming import drift as drift_stream
 from pricewatch.streaming import ingest, scoring
-from pricewatch.streaming.sources import run_available
+from pricewatch.streaming.sources import file_or_folder, run_available
+
+
+def _source(data_dir: str, table: str) -> str:
+    return file_or_folder(table_path(data_dir, table))
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score price requests as a stream with the production model loaded at start."""
     ws = f"{workspace(spark, data_dir)}/streams/score"
-    model, _ = models.load_model(spark, models.current_production_version(spark, data_dir))
-    return scoring.score_stream_to_end(spark, model, data_dir, f"{ws}/scores", f"{ws}/quarantine",
-                                       f"{ws}/checkpoint", glob="price_requests.parquet")
+    model, _ = models.load_model(spark, models.production_run_version(spark, data_dir))
+    return scoring.score_stream_to_end(spark, model, _source(data_dir, "price_requests"), f"{ws}/scores",
+                                       f"{ws}/quarantine", f"{ws}/checkpoint")
 
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +36,8 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, _ = models.clean_table(spark, data_dir)
     manifest = models.manifest_of(clean)
     baseline = models.with_split(clean).where(F.col("split") == "train")
-    query = drift_stream.start_drift_stream(spark, baseline, manifest, data_dir, f"{ws}/staging",
-                                            f"{ws}/results", f"{ws}/checkpoint",
-                                            glob="listing_batches.parquet")
+    query = drift_stream.start_drift_stream(spark, baseline, manifest, _source(data_dir, "listing_batches"),
+                                            f"{ws}/staging", f"{ws}/results", f"{ws}/checkpoint")
     run_available(query)
     return drift_stream.read_results(spark, f"{ws}/results")
 
@@ -41,6 +45,6 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse export files as they land, once per file name, into the raw listings table."""
     ws = f"{workspace(spark, data_dir)}/streams/ingest"
-    run_available(ingest.start_export_ingest(spark, data_dir, f"{ws}/raw_listings", f"{ws}/checkpoint",
-                                             glob="listing_exports.parquet"))
+    run_available(ingest.start_export_ingest(spark, _source(data_dir, "listing_exports"),
+                                             f"{ws}/raw_listings", f"{ws}/checkpoint"))
     return ingest.read_ingested(spark, f"{ws}/raw_listings")

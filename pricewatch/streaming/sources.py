@@ -17,6 +17,11 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.load(folder)
 
 
+def file_or_folder(path: str) -> str:
+    """A pattern that only ``path`` matches. File streams take a single file by a pattern, not by its plain path."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def run_available(query) -> None:
     """Wait for an available-now query to drain its source, surfacing any failure."""
     query.awaitTermination()

@@ -3,10 +3,12 @@
 import csv
 import io
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pricewatch.sources import csv_files
-from pricewatch.sources.exports import parse_exports
+from pricewatch.sources.exports import parse_exports, read_listing_files
 
 HEADER = ("id,url,region_url,price,year,manufacturer,model,condition,cylinders,fuel,odometer,title_status,"
           "transmission,VIN,drive,size,type,paint_color,image_url,description,county,state,lat,long,posting_date")
@@ -47,3 +49,39 @@ def test_csv_round_trip_keeps_strings_exact(spark, tmp_path):
     back = csv_files.read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     assert back.where(F.col("f").isNull()).count() == 1
+
+
+def _parse(spark, body):
+    return parse_exports(spark.createDataFrame([(1, "c.csv", body)], "file_id long, file_name string, body string")).collect()
+
+
+def test_unnamed_columns_keep_their_place(spark):
+    (row,) = _parse(spark, ",id,price,model\n0,5,1000,abc\n")
+    assert (row.id, row.price, row.model) == (5, 1000, "abc")
+
+
+def test_quote_inside_an_unquoted_field_is_text(spark):
+    rows = _parse(spark, 'id,price,model\n5,1000,6" lift\n6,2000,"a ""b"", c"\n')
+    assert [(r.id, r.price, r.model) for r in rows] == [(5, 1000, '6" lift'), (6, 2000, 'a "b", c')]
+
+
+def test_wide_files_keep_all_columns(spark):
+    names = [f"extra{i}" for i in range(70)] + ["id", "price"]
+    (row,) = _parse(spark, ",".join(names) + "\n" + ",".join([""] * 70 + ["7", "900"]))
+    assert (row.id, row.price) == (7, 900)
+
+
+def test_listing_files_load_from_a_path(spark, tmp_path):
+    path = tmp_path / "vehicles.csv"
+    path.write_text(',id,price,year,model,other\n0,1,900,2009.0,"two\nlines, ""q""",x\n1,2,N/A,,plain,y\n')
+    rows = sorted(read_listing_files(spark, str(path)).collect(), key=lambda r: r.id)
+    assert [(r.id, r.price, r.year, r.model, r.fuel) for r in rows] == [
+        (1, 900, 2009.0, 'two\nlines, "q"', None), (2, None, None, "plain", None)]
+    with pytest.raises(AnalysisException):
+        read_listing_files(spark, str(tmp_path / "absent.csv"))
+
+
+def test_null_marks_of_other_tools_are_kept_as_text(spark, tmp_path):
+    df = spark.createDataFrame([(1, "\\N"), (2, "null"), (3, None)], "id long, a string")
+    csv_files.write_csv(df, str(tmp_path / "marks"))
+    assert sorted(csv_files.read_csv(spark, str(tmp_path / "marks"), df.schema).collect()) == sorted(df.collect())

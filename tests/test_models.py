@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pricewatch.sources.tables import read_table
 from pricewatch.operators import history, sampling
 from pricewatch.plans import listings, models
 
@@ -67,3 +68,14 @@ def test_promotion_decisions_against_production_ten(spark):
     for cand, expected in ((91.0, True), (90.0, False), (89.0, False)):
         one = df.where(F.col("candidate_prediction") == cand)
         assert models.holdout_errors(one).first().promote is expected
+
+
+def test_clean_table_and_input_state_follow_the_listings(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "vehicle_listings")
+    path = str(tmp_path / "vehicle_listings.parquet")
+    raw.where("id % 2 = 0").write.parquet(path)
+    before, state = models.retrain_union(spark, str(tmp_path)).count(), models.input_state(spark, str(tmp_path))
+    assert models.input_state(spark, str(tmp_path)) == state
+    raw.where("id % 2 = 1").write.mode("append").parquet(path)
+    assert models.retrain_union(spark, str(tmp_path)).count() > before
+    assert models.input_state(spark, str(tmp_path)) != state

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from pricewatch.operators import scoring
-from pricewatch.plans import models
+from pricewatch.plans import models, streams
 from pricewatch.sources.exports import parse_exports
 from pricewatch.sources.tables import read_table
 from pricewatch.streaming import drift as drift_stream
@@ -80,3 +80,19 @@ def test_export_ingest_skips_a_file_that_lands_again(spark, sf0001, tmp_path):
     run_available(ingest.start_export_ingest(spark, landing + "/*", f"{out}/raw", f"{out}/ck"))
     got = ingest.read_ingested(spark, f"{out}/raw")
     assert _rows(got) == _rows(parse_exports(files))
+
+
+def test_registered_streams_read_single_files_and_folders(spark, sf0001, tmp_path):
+    for layout in ("file", "folder"):
+        exports = read_table(spark, sf0001, "listing_exports")
+        target = tmp_path / layout / "listing_exports.parquet"
+        if layout == "folder":
+            exports.repartition(3).write.parquet(str(target))
+        else:
+            target.parent.mkdir()
+            exports.toPandas().astype({"exported_at": "datetime64[us]"}).to_parquet(target, index=False)
+        batch = parse_exports(exports)
+        for _ in range(2):  # the second run resumes and adds nothing
+            streamed = streams.stream_ingest_exports(spark, str(tmp_path / layout))
+            assert streamed.count() == batch.count() > 0
+        assert streamed.exceptAll(batch.select(streamed.columns)).isEmpty()
