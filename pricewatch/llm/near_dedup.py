@@ -23,6 +23,8 @@ from pricewatch.llm.word_hashes import mixed, word_hashes
 BANDS, ROWS = 8, 3
 #: Stands for a null id.
 NO_ID = -(1 << 63)
+#: Bits of the parity sketch of a set, by which pairs are ruled out.
+SKETCH_BITS = 2048
 #: Shingles handled at a time when minhashes are taken.
 _BLOCK = 1 << 14
 
@@ -53,8 +55,17 @@ def _bands(hashes: np.ndarray) -> np.ndarray:
     return band.view(np.int64)
 
 
+def _parities(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` cells, one bit: whether an odd number of the hashes falls into it.
+
+    Two such sketches differ in no more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, length: int) -> DataFrame:
-    """Per document: size of its shingle set, a digest of the set, and its bands (null for an empty set)."""
+    """Per document: size of its shingle set, a digest of the set, its bands and its sketch (null for an empty set)."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -63,23 +74,19 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
                 bands = _bands(sets) if len(sets) else None
                 digest = mixed(sets * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64)
                 rows.append((len(sets), int(digest.view(np.int64)),
-                             None if bands is None else bands[:BANDS], None if bands is None else bands[BANDS:]))
+                             None if bands is None else bands[:BANDS], None if bands is None else bands[BANDS:],
+                             None if bands is None else _parities(sets)))
             yield pd.DataFrame({"id": batch["id"], **dict(zip(
-                ("n_shingles", "set_digest", "left", "right"), zip(*rows)))})
-
-    return docs.mapInPandas(sign, "id long, n_shingles long, set_digest long, left array<long>, right array<long>")
+                ("n_shingles", "set_digest", "left", "right", "sketch"), zip(*rows)))})
 
+    return docs.mapInPandas(sign, "id long, n_shingles long, set_digest long, left array<long>, right array<long>, "
+                                  "sketch array<long>")
 
-def _own_shingles(docs: DataFrame, length: int) -> DataFrame:
-    """Per document (id, text), how many of its shingles no other one of ``docs`` has; none: no row."""
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i, words in word_hashes(batch["text"]):
-                yield pd.DataFrame({"id": batch["id"].iloc[i], "shingle": shingles(words, length).view(np.int64)})
 
-    return (docs.mapInPandas(explode, "id long, shingle long")
-            .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-            .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+def _least_difference(x: str, y: str) -> Column:
+    """A number of shingles by which two sets differ at least."""
+    return sum((F.bit_count(F.get(f"{x}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{y}.sketch", F.lit(i))))
+                for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
 def _first_shared_key(x: str, y: str) -> Column:
@@ -123,9 +130,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     that this leaves in another component than the bucket's least class are
     then compared with the bucket's other members, unless a link is ruled out:
     by their distances to the least class (the triangle inequality), or because
-    too many of their shingles occur nowhere else. So a bucket of near copies
-    costs about one comparison each, and no link between classes that share a
-    bucket is lost.
+    their sketches differ in too many bits. So a bucket of near copies costs
+    about one comparison of texts each, and no link between classes that share
+    a bucket is lost.
 
     Rows that repeat an id count as one document, and so do all rows without
     an id, which sort before the others.
@@ -135,7 +142,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     signed = stored(_signatures(texts, length), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_digest", "n_shingles")
-                     .agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right")),
+                     .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("left", "right", "sketch"))),
                      "classes")
     keys = (classes.select("id", "n_shingles", "right", F.posexplode("left").alias("i", "x"))
             .select("id", "n_shingles", "i", "x", F.posexplode("right").alias("j", "y"))
@@ -164,22 +171,19 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     members = stored(members, "members")
     # Only buckets with a member apart are looked at again.
     apart = members.where("component <> least_component").select("key").distinct()
-    again = stored(members.join(apart, "key", "left_semi"), "compared-again")
-    concerned = again.select("id").distinct()
-    own = _own_shingles(texts.join(concerned, "id", "left_semi"), length)
-    details = (concerned.join(classes.select("id", "left", "right"), "id").join(own, "id", "left").na.fill(0, ["own"]))
-    again = stored(again.join(details, "id").select(
-        "*", (F.col("n_shingles") - F.col("own")).alias("common"),
-        (F.col("component") != F.col("least_component")).alias("apart")), "compared-again")
+    again = stored(members.join(apart, "key", "left_semi")
+                   .join(classes.select("id", "left", "right", "sketch"), "id")
+                   .withColumn("apart", F.col("component") != F.col("least_component")), "compared-again")
     x, y = again.where("apart").alias("x"), again.where("id <> least_component or distance > 0").alias("y")
-    # Two sets have no more in common than what each shares with any other.
-    common = F.least("x.common", "y.common")
+    # Sets of a and b shingles that differ in d have the similarity (a + b - d) / (a + b + d).
+    close = (_least_difference("x", "y") * (100 + percent)
+             <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent))
     allowed = 1 - percent / 100 + 1e-9
     second = (x.join(y, "key")
               .where(F.col("x.component") != F.col("y.component"))
               .where(~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
-              .where(common * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - common) * percent)
               .where(F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= allowed, F.lit(True)))
+              .where(close)
               .where(F.col("key") == _first_shared_key("x", "y"))
               .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
               .join(compared, ["a", "b"], "left_anti"))
