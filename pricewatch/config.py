@@ -75,6 +75,9 @@ class ForestParams:
     # deep forest needs fewer passes; with all features per split the trees are the
     # same for any value. Each running task holds this much while aggregating.
     max_memory_mb: int = 1024
+    # Train rows are spread over partitions of at most this many rows, and over 16 at least. The
+    # bootstrap depends on the partitions, so they follow from the rows alone, not from the cluster.
+    partition_rows: int = 250_000
     test_size: float = 0.2
     model_name: str = "RandomForestRegressor"
 

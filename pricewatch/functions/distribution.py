@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from pricewatch.session import cut_lineage
 
-DEFAULT_BUCKETS = 32
+#: A group has this many buckets at least, and more when they would hold more values each.
+MIN_BUCKETS, BUCKET_VALUES = 32, 1_000_000
+
+
+def bucket_count(*points: DataFrame) -> int:
+    """Buckets for stored ``points``, so that the values of one bucket fit one task at any size."""
+    return max(MIN_BUCKETS, *(-(-p.count() // BUCKET_VALUES) for p in points))
 
 
 def _fractions(n_buckets: int) -> list[float]:
@@ -25,10 +31,10 @@ def _fractions(n_buckets: int) -> list[float]:
 
 
 def bucket_bounds(points: DataFrame, keys: Sequence[str], value: str,
-                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  n_buckets: int = MIN_BUCKETS) -> DataFrame:
     """Per group, ascending approximate quantiles of ``value`` used as bucket edges."""
     return points.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value).cast("double"), _fractions(n_buckets), 1000)
+        F.percentile_approx(F.col(value).cast("double"), _fractions(n_buckets), max(1000, 10 * n_buckets))
         .alias("_bounds"))
 
 
@@ -39,7 +45,7 @@ def bucket_of(bounds: Column, value: Column) -> Column:
 
 
 def running_totals(points: DataFrame, keys: Sequence[str], value: str, weight: str,
-                   out: str = "cum", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   out: str = "cum", n_buckets: int = MIN_BUCKETS) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over rows of the same group with value <= this one.
 
     ``points`` must hold one row per (keys, value), as produced by a grouped
@@ -62,7 +68,7 @@ def running_totals(points: DataFrame, keys: Sequence[str], value: str, weight: s
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: dict[str, float], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    probs: dict[str, float], n_buckets: int | None = None) -> DataFrame:
     """Exact quantiles per group, interpolating linearly at position p * (n - 1).
 
     Memory per task does not depend on the number of distinct values in a
@@ -73,7 +79,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     # The counts per distinct value feed the bucket edges, the bucket totals
     # and the group sizes; they are stored once so the input is scanned once.
     pts = cut_lineage(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    ranked = running_totals(pts, keys, value, "_c", "_cum", n_buckets)
+    ranked = running_totals(pts, keys, value, "_c", "_cum", n_buckets or bucket_count(pts))
     n = pts.groupBy(*keys).agg(F.sum("_c").alias("n"))
     with_n = ranked.join(n, keys)
     aggs = []

@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewatch.functions.distribution import DEFAULT_BUCKETS, bucket_bounds, bucket_of, unpivot_columns
-from pricewatch.operators.features import Manifest
+from pricewatch.functions.distribution import bucket_bounds, bucket_count, bucket_of, unpivot_columns
+from pricewatch.operators.features import Manifest, ManifestTable, feature_manifest, ranked_levels
 from pricewatch.session import cut_lineage
 
 ALPHA = 0.05
@@ -81,13 +81,38 @@ class ReferenceCounts:
     levels: DataFrame
 
 
-def reference_counts(reference: DataFrame, manifest: Manifest) -> ReferenceCounts:
+def reference_counts(reference: DataFrame, manifest: Manifest | ManifestTable) -> ReferenceCounts:
     return ReferenceCounts(_value_counts(reference, manifest.numeric),
                            _level_counts(reference, manifest.categories, []))
 
 
+def baseline_counts(rows: DataFrame, numeric: Sequence[str],
+                    categories: Sequence[str]) -> tuple[ReferenceCounts, ManifestTable]:
+    """The train side of ``rows`` (with a ``split`` column) as counts, and the features of all of them.
+
+    One pass over ``rows`` counts every value and level per split. The train
+    counts are the reference side; the levels of both splits are the vocabulary.
+    """
+    none = F.lit(None)
+    cells = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value"),
+                               none.cast("string").alias("level")) for c in numeric),
+                    *(F.struct(F.lit(c).alias("name"), none.cast("double").alias("value"),
+                               F.col(c).alias("level")) for c in categories))
+    counts = cut_lineage(rows.select("split", F.inline(cells)).groupBy("split", "name", "value", "level")
+                         .agg(F.count(F.lit(1)).alias("c")))
+    train = counts.where(F.col("split") == "train")
+    values = (train.where(F.col("name").isin(*numeric) & F.col("value").isNotNull() & ~F.isnan("value"))
+              .select(F.col("name").alias("feature"), "value", F.col("c").alias("c_ref")))
+    of_category = F.col("name").isin(*categories)
+    levels = train.where(of_category).select(F.col("name").alias("source_column"), "level", "c")
+    vocabulary = (counts.where(of_category & F.col("level").isNotNull())
+                  .select(F.col("name").alias("source_column"), "level").distinct())
+    features = feature_manifest(ranked_levels(vocabulary), numeric, categories)
+    return ReferenceCounts(values, levels), ManifestTable(tuple(numeric), tuple(categories), features)
+
+
 def ks_numeric(reference: DataFrame | ReferenceCounts, incoming: DataFrame, features: Sequence[str],
-               groups: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               groups: Sequence[str] = (), n_buckets: int | None = None) -> DataFrame:
     """Exact KS distance per (groups..., feature) of ``incoming`` against ``reference``.
 
     Returns groups..., feature, n_ref, n_new, d. Nulls and NaN are left out;
@@ -107,6 +132,7 @@ def ks_numeric(reference: DataFrame | ReferenceCounts, incoming: DataFrame, feat
                           .agg(F.count(F.lit(1)).alias("c_new")))
     new_pts = new_all.where(F.col("value").isNotNull())
 
+    n_buckets = n_buckets or bucket_count(ref_pts, new_pts)
     all_values = ref_pts.select("feature", "value").unionByName(new_pts.select("feature", "value"))
     bounds = bucket_bounds(all_values, ["feature"], "value", n_buckets)
     ref_b = (ref_pts.join(bounds, "feature", "left")
@@ -166,8 +192,8 @@ def ks_numeric(reference: DataFrame | ReferenceCounts, incoming: DataFrame, feat
                     F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"), "d"))
 
 
-def ks_indicators(reference: DataFrame | ReferenceCounts, incoming: DataFrame, manifest: Manifest,
-                  groups: Sequence[str] = ()) -> DataFrame:
+def ks_indicators(reference: DataFrame | ReferenceCounts, incoming: DataFrame,
+                  manifest: Manifest | ManifestTable, groups: Sequence[str] = ()) -> DataFrame:
     """Distance of every indicator feature: |share_ref - share_new| of its level.
 
     Counts per (column, level) are combined map-side; each side's n is its
@@ -176,21 +202,17 @@ def ks_indicators(reference: DataFrame | ReferenceCounts, incoming: DataFrame, m
     groups = list(groups)
     cats = list(manifest.categories)
 
-    def row_counts(counts: DataFrame, gs: list[str], name: str) -> DataFrame:
-        one_column = counts.where(F.col("source_column") == cats[0])
-        return (one_column.groupBy(*gs).agg(F.sum("c").alias(name)) if gs
-                else one_column.agg(F.coalesce(F.sum("c"), F.lit(0)).alias(name)))
-
     ref_all = (reference.levels.where(F.col("source_column").isin(*cats))
                if isinstance(reference, ReferenceCounts) else _level_counts(reference, cats, []))
     new_all = _level_counts(incoming, cats, groups)
     ref_c = ref_all.where(F.col("level").isNotNull()).withColumnRenamed("c", "c_ref")
     new_c = new_all.where(F.col("level").isNotNull()).withColumnRenamed("c", "c_new")
-    # The reference row count is a single number the driver reads once.
-    n_ref = row_counts(ref_all, [], "n").first()["n"]
-    n_new = row_counts(new_all, groups, "n_new")
-    features = n_new.select(*groups, "n_new", F.inline(manifest.indicator_array()),
-                            F.lit(n_ref).cast("long").alias("n_ref"))
+    # Null levels are counted too, so the counts of any column add up to the rows of a side.
+    n_ref = ref_all.groupBy("source_column").agg(F.sum("c").alias("n_ref"))
+    n_new = new_all.groupBy(*groups, "source_column").agg(F.sum("c").alias("n_new"))
+    features = (manifest.indicators(incoming.sparkSession)
+                .join(n_new, "source_column", "inner" if groups else "left")
+                .join(n_ref, "source_column", "left").na.fill(0, ["n_new", "n_ref"]))
     out = (features.join(ref_c, ["source_column", "level"], "left")
            .join(new_c, [*groups, "source_column", "level"], "left"))
     share_ref = F.try_divide(F.coalesce("c_ref", F.lit(0)).cast("double"), F.col("n_ref"))
@@ -218,13 +240,14 @@ def ks_p_value(d: Column, n_ref: Column, n_new: Column) -> Column:
         .when(x < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def drift_table(reference: DataFrame | ReferenceCounts, incoming: DataFrame, manifest: Manifest,
-                groups: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
+def drift_table(reference: DataFrame | ReferenceCounts, incoming: DataFrame,
+                manifest: Manifest | ManifestTable, groups: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
     """Per (groups..., feature): source_column, n_ref, n_new, d, p_value, drifted, position."""
     groups = list(groups)
-    pos = manifest.positions()
+    # Numeric features come first in the manifest.
+    position = F.array_position(F.array(*map(F.lit, manifest.numeric)), F.col("feature")).cast("int")
     numeric = (ks_numeric(reference, incoming, manifest.numeric, groups)
-               .select(*groups, pos[F.col("feature")].alias("position"), "feature",
+               .select(*groups, position.alias("position"), "feature",
                        F.col("feature").alias("source_column"), "n_ref", "n_new", "d"))
     indicators = ks_indicators(reference, incoming, manifest, groups).select(
         *groups, "position", "feature", "source_column", "n_ref", "n_new", "d")

@@ -40,8 +40,12 @@ def one_hot_fit(df: DataFrame, columns: Sequence[str] = VEHICLES.category_column
     Levels are deduplicated map-side first; the ranking window then runs per
     column over distinct levels only.
     """
-    levels = (unpivot_columns(df, [], list(columns), "source_column", "level")
-              .where(F.col("level").isNotNull()).distinct())
+    return ranked_levels(unpivot_columns(df, [], list(columns), "source_column", "level")
+                         .where(F.col("level").isNotNull()).distinct())
+
+
+def ranked_levels(levels: DataFrame) -> DataFrame:
+    """Distinct (source_column, level) rows with their rank per column and whether they become a feature."""
     w = Window.partitionBy("source_column").orderBy("level")
     return levels.select("source_column", "level",
                          F.row_number().over(w).cast("int").alias("level_rank"),
@@ -82,8 +86,9 @@ class Manifest:
     def size(self) -> int:
         return len(self.numeric) + sum(max(len(self.levels.get(c, ())) - 1, 0) for c in self.categories)
 
-    def indicator_rows(self) -> list[tuple[int, str, str, str]]:
-        return [r for r in self.rows() if r[3] is not None]
+    def indicators(self, spark: SparkSession) -> DataFrame:
+        """The indicator features as a table: position, feature, source_column, level."""
+        return self.to_frame(spark).where("level is not null")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows(),
@@ -105,17 +110,18 @@ class Manifest:
         hits = [F.try_element_at(self.lookup(c), F.col(f"`{c}`")) for c in self.categories]
         return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
-    def indicator_array(self) -> Column:
-        """Array of structs (position, feature, source_column, level) of all indicators."""
-        return F.array(*[F.struct(F.lit(p).alias("position"), F.lit(f).alias("feature"),
-                                  F.lit(s).alias("source_column"), F.lit(lv).alias("level"))
-                         for p, f, s, lv in self.indicator_rows()])
-
-    def positions(self) -> Column:
-        """Map from feature name to manifest position, as a literal."""
-        rows = self.rows()
-        return F.map_from_arrays(F.array(*[F.lit(r[1]) for r in rows]),
-                                 F.array(*[F.lit(r[0]) for r in rows]))
+
+@dataclass(frozen=True)
+class ManifestTable:
+    """The encoded features held as a table, for any number of levels."""
+
+    numeric: tuple[str, ...]
+    categories: tuple[str, ...]
+    rows: DataFrame
+
+    def indicators(self, spark: SparkSession) -> DataFrame:
+        """The indicator features: position, feature, source_column, level."""
+        return self.rows.where("level is not null")
 
 
 def feature_manifest(levels: DataFrame, numeric: Sequence[str] = VEHICLES.numeric_features,

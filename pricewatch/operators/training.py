@@ -48,12 +48,13 @@ def fit_forest(train: DataFrame, manifest: Manifest, params: ForestParams = FORE
     """Fit encoder stages and the forest on ``train`` (label plus raw feature columns).
 
     The train rows are persisted for the many passes of tree growth and
-    released afterwards.
+    released afterwards. Where a row lies depends on its values alone, so the
+    same rows give the same forest on any cluster.
     """
     data = train.select(F.col(label).cast("double").alias("label"),
                         *manifest.categories, *[F.col(c).cast("double").alias(c) for c in manifest.numeric])
-    # Tree growth makes many passes over the rows; spread them over every core.
-    data = spread_over_cores(data).persist()
+    partitions = max(16, -(-data.count() // params.partition_rows))
+    data = data.repartition(partitions, *data.columns).sortWithinPartitions(*data.columns).persist()
     try:
         pipeline = Pipeline(stages=[*vector_stages(manifest), forest_estimator(params)])
         return pipeline.fit(data)

@@ -8,8 +8,9 @@ repeated nor skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pricewatch.config import VEHICLES
+from pricewatch.operators import drift
 from pricewatch.plans import models
 from pricewatch.session import workspace
 from pricewatch.sources.tables import table_path
@@ -34,8 +35,8 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each weekly batch for drift as its rows stream in."""
     ws = f"{workspace(spark, data_dir)}/streams/drift"
     clean, _ = models.clean_table(spark, data_dir)
-    manifest = models.manifest_of(clean)
-    baseline = models.with_split(clean).where(F.col("split") == "train")
+    baseline, manifest = drift.baseline_counts(models.with_split(clean), VEHICLES.numeric_features,
+                                               VEHICLES.category_columns)
     query = drift_stream.start_drift_stream(spark, baseline, manifest, _source(data_dir, "listing_batches"),
                                             f"{ws}/staging", f"{ws}/results", f"{ws}/checkpoint")
     run_available(query)

@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators import drift
-from pricewatch.operators.features import Manifest
+from pricewatch.operators.features import Manifest, ManifestTable
 from pricewatch.sources.tables import SCHEMAS
 from pricewatch.streaming.sources import parquet_stream, run_available
 
 RESULT_DDL = "batch_id int, n_rows bigint, n_drifted bigint, retrain boolean, drifted_features array<string>"
 
 
-def batch_drift(baseline: DataFrame | drift.ReferenceCounts, rows: DataFrame, manifest: Manifest,
-                key: str = "batch_id") -> DataFrame:
+def batch_drift(baseline: DataFrame | drift.ReferenceCounts, rows: DataFrame,
+                manifest: Manifest | ManifestTable, key: str = "batch_id") -> DataFrame:
     """n_rows, n_drifted, retrain and drifted feature names per weekly batch."""
     results = drift.drift_table(baseline, rows, manifest, [key])
     gate = drift.drift_gate(results, [key])
@@ -31,17 +31,20 @@ def batch_drift(baseline: DataFrame | drift.ReferenceCounts, rows: DataFrame, ma
     return gate.join(sizes, key).select(key, "n_rows", "n_drifted", "retrain", "drifted_features")
 
 
-def start_drift_stream(spark: SparkSession, baseline: DataFrame, manifest: Manifest, source: str,
-                       staging: str, results: str, checkpoint: str, glob: str | None = None,
+def start_drift_stream(spark: SparkSession, baseline: DataFrame | drift.ReferenceCounts,
+                       manifest: Manifest | ManifestTable, source: str, staging: str, results: str, checkpoint: str, glob: str | None = None,
                        available_now: bool = True, max_files: int | None = None):
     stream = parquet_stream(spark, source, SCHEMAS["listing_batches"], glob, max_files)
     # The baseline is reduced to stored counts once; every micro-batch reads them.
-    reference = drift.reference_counts(baseline, manifest)
+    reference = (baseline if isinstance(baseline, drift.ReferenceCounts)
+                 else drift.reference_counts(baseline, manifest))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/epoch={epoch}")
+        # A folder per weekly batch: later micro-batches read those of the batches they touch only.
+        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{staging}/epoch={epoch}")
+        staged = spark.read.schema(SCHEMAS["listing_batches"]).parquet(f"{staging}/epoch={epoch}")
         # The weekly batch ids of one micro-batch: a handful of numbers.
-        touched = [r[0] for r in batch.select("batch_id").distinct().collect()]
+        touched = [r[0] for r in staged.select("batch_id").distinct().collect()]
         if not touched:
             return
         staged = spark.read.schema(SCHEMAS["listing_batches"]).parquet(staging).where(

@@ -109,8 +109,9 @@ def test_category_summary_by_batch_matches_per_feature_rows(spark, sf0001):
 
 
 def test_stored_reference_counts_give_the_same_table(spark, sf0001):
-    from pricewatch.plans import monitoring
-    train, _, manifest = monitoring._sides(spark, sf0001)
+    from pricewatch.plans import listings, models, monitoring
+    train, _ = monitoring._split_sides(spark, sf0001)
+    manifest = models.manifest_of(listings.clean_frame(spark, sf0001))
     incoming = monitoring.incoming(spark, sf0001)
     cols = ["batch_id", "feature", "n_ref", "n_new", "d", "p_value", "drifted"]
     direct = drift.drift_table(train, incoming, manifest, ["batch_id"]).select(*cols)
@@ -118,3 +119,31 @@ def test_stored_reference_counts_give_the_same_table(spark, sf0001):
                                ["batch_id"]).select(*cols)
     assert direct.count() > 0
     assert direct.exceptAll(stored).count() == 0 and stored.exceptAll(direct).count() == 0
+    one_pass = drift.drift_table(*_baseline_around(monitoring._baseline(spark, sf0001), incoming), ["batch_id"])
+    assert direct.exceptAll(one_pass.select(*cols)).count() == 0 and one_pass.count() == direct.count()
+
+
+def _baseline_around(baseline, incoming):
+    counts, manifest = baseline
+    return counts, incoming, manifest
+
+
+def test_any_number_of_levels(spark):
+    rows = spark.range(210_000).select(
+        F.when(F.col("id") % 2 == 0, "train").otherwise("test").alias("split"),
+        F.col("id").cast("double").alias("x"), F.concat(F.lit("m"), "id").alias("c"))
+    counts, manifest = drift.baseline_counts(rows, ["x"], ["c"])
+    out = drift.ks_indicators(counts, rows, manifest)
+    assert out.count() == 209_999
+    # "m0" is the first level. "m2" is one of 105,000 train rows and of 210,000 incoming rows.
+    assert out.where("level = 'm2'").first().d == pytest.approx(1 / 105_000 - 1 / 210_000)
+
+
+def test_comparable_columns_come_from_the_files(spark, sf0001, tmp_path):
+    from pricewatch.plans import monitoring
+    for name in ("vehicle_listings", "listing_batches"):
+        (spark.read.parquet(f"{sf0001}/{name}.parquet").limit(20).withColumn("doors", F.lit(4))
+         .write.parquet(f"{tmp_path}/{name}.parquet"))
+    names = lambda folder: [r.column_name for r in monitoring.comparable_columns(spark, str(folder)).collect()]
+    assert names(sf0001) == ["odometer", "car_age"]
+    assert names(tmp_path) == ["odometer", "car_age", "doors"]
