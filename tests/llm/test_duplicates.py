@@ -4,13 +4,14 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from pricewatch.llm.components import components
 from pricewatch.llm.exact_dedup import DigestIndex, deduplicate
 from pricewatch.llm.frames import new_folder
 from pricewatch.llm.line_dedup import drop_common_lines
-from pricewatch.llm.near_dedup import near_duplicates
+from pricewatch.llm.near_dedup import _parities, near_duplicates
 
 SCHEMA = "doc_id long, text string, keep_id string"
 
@@ -81,6 +82,15 @@ def test_near_duplicates_match_all_pairs(spark, length):
     assert sum(found[i] != expected[i] for i in found) <= 1 and len(found) == len(rows)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    numbers = np.random.default_rng(5)
+    for size, changed in ((1, 1), (50, 3), (400, 90), (9000, 4000)):
+        x = numbers.integers(0, 1 << 63, size, np.uint64)
+        y = np.concatenate([x[changed:], numbers.integers(0, 1 << 63, changed, np.uint64)])
+        bits = sum(int(b).bit_count() for b in (_parities(x) ^ _parities(y)).view(np.uint64))
+        assert bits <= 2 * changed and (size > 400 or bits > changed)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_duplicates(frame(spark, ODD)).collect()
     assert len(rows) == len(ODD)
