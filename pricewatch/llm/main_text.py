@@ -19,10 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose text is never shown as text.
-UNSEEN = "script style template noscript head title svg math iframe object select textarea canvas audio video".split()
+#: Elements whose text is never shown as text. Those in RAW hold no tags; without an end tag they run to the end of the page.
+RAW = "script style title textarea".split()
+UNSEEN = "template noscript svg math iframe object select canvas audio video".split()
+#: Void elements that can stand in a page's head; with RAW, noscript and template, that is all a head can hold.
+HEAD = {"base", "link", "meta"}
 #: Elements that never hold main text, by their meaning.
-ASIDE = set("nav footer aside form button dialog menu".split())
+ASIDE = set("nav footer aside form button dialog menu".split()) | set(UNSEEN)
 #: Words in a class or id that mark an element as something other than main text.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist
     comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
@@ -36,7 +39,9 @@ INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i im
     small span strike strong sub sup time tt u var wbr""".split())
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN) + r")\b[^<>]*>(?:.*?</\1\s*>|.*\Z)"
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")(?=[\s/>])[^<>]*>(?:.*?</\1\s*>|.*\Z)"
+    # Only up to the next tag of that name, so one without an end tag takes nothing with it.
+    r"|<(" + "|".join(UNSEEN) + r")(?=[\s/>])[^<>]*>(?:[^<]+|<(?!/?\2[\s/>]))*+</\2\s*>"
     # A quoted value has a longest length, so that a quote left open costs little.
     r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]{0,2000}\"|'[^']{0,2000}')*+)>|<[!?][^<>]*>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -75,37 +80,44 @@ def _elements(page: str) -> tuple[list[tuple[str, str]], list[int], list[tuple[i
 
     For each token: the place after the end of the element that it opens, or 0.
     For each element: place, name, attributes. An end tag closes what is open
-    inside its element; one without a start is left out.
+    inside its element; one without a start is left out. An element of UNSEEN
+    without an end tag of its own holds nothing.
     """
-    tokens, ends, elements, open_at, is_open, at = [], [], [], [], Counter(), 0
+    tokens, ends, elements, open_at, is_open, at, in_head = [], [], [], [], Counter(), 0, False
     for m in _TOKEN.finditer(page):
         if m.start() > at:
             tokens.append(("text", page[at:m.start()]))
             ends.append(0)
         at = m.end()
-        name = (m[3] or "").lower()
+        name = (m[4] or "").lower()
         if not name:
             continue
-        if m[2]:
+        if name == "head":
+            in_head = not m[3]
+            continue
+        in_head = in_head and name in HEAD  # anything else ends a head, with or without an end tag
+        if in_head:
+            continue
+        if m[3]:
             if is_open[name]:
                 while open_at:
                     place, n = open_at.pop()
                     is_open[n] -= 1
-                    ends[place] = len(tokens) + 1
+                    ends[place] = place + 1 if n in UNSEEN and n != name else len(tokens) + 1
                     if n == name:
                         break
         else:
-            elements.append((len(tokens), name, m[4]))
+            elements.append((len(tokens), name, m[5]))
             if name not in VOID:
                 open_at.append((len(tokens), name))
                 is_open[name] += 1
-        tokens.append((name, m[4] if not m[2] else ""))
+        tokens.append((name, m[5] if not m[3] else ""))
         ends.append(0)
     if at < len(page) and not re.match(r"<[/!a-z]", page[at:], re.I):  # else a tag cut off by the end of the page
         tokens.append(("text", page[at:]))
         ends.append(0)
-    for place, _ in open_at:
-        ends[place] = len(tokens)
+    for place, n in open_at:
+        ends[place] = place + 1 if n in UNSEEN else len(tokens)
     return tokens, ends, elements
 
 

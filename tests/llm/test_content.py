@@ -23,6 +23,16 @@ def test_main_text_of_marked_and_plain_pages():
     assert extract(None, PLAIN_WEIGHTS) == extract("<nav>Home</nav>", PLAIN_WEIGHTS) == ""
 
 
+def test_main_text_after_elements_without_an_end_tag():
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>Flood</title><link rel=icon href=x>"
+    assert extract(f"{head}<body><article>{STORY}</article>", PLAIN_WEIGHTS) == TEXT
+    assert extract(f"{head}<article>{STORY}</article>", PLAIN_WEIGHTS) == TEXT
+    for name in ("svg", "select", "object", "canvas", "audio", "video", "svg-icon"):
+        assert extract(f"<body><{name} id=x><article>{STORY}</article><{name}>unseen</{name}>", PLAIN_WEIGHTS) == TEXT
+    nested = "<object><object>old</object>player</object><svg><title/><style/><text>axis</text></svg>"
+    assert extract(f"<article>{nested}{STORY}</article>", PLAIN_WEIGHTS) == TEXT
+
+
 def test_main_text_replaces_the_html_column(spark):
     pages = spark.createDataFrame([(1, f"<article>{STORY}</article>", "old"), (2, None, "old"), (3, "<p>a < b", "old")],
                                   "page_id long, html string, text string")
