@@ -38,12 +38,16 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr""".split())
 
+# The inside of a tag. A quoted value can be of any length and hold < and >; its end shows by what follows it. A quote
+# left open has no such end and counts as any other character, so its tag ends at the next >.
+_AFTER_VALUE = r"(?=\s|/?>|[\w:-]+=[\"'])"
+_INSIDE = rf"""(?:[^<>=]+|=\s*"[^"]*"{_AFTER_VALUE}|=\s*'[^']*'{_AFTER_VALUE}|=)*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")(?=[\s/>])[^<>]*>(?:.*?</\1\s*>|.*\Z)"
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")(?=[\s/>])" + _INSIDE + r">(?:.*?</\1\s*>|.*\Z)"
     # Only up to the next tag of that name, so one without an end tag takes nothing with it.
-    r"|<(" + "|".join(UNSEEN) + r")(?=[\s/>])[^<>]*>(?:[^<]+|<(?!/?\2[\s/>]))*+</\2\s*>"
-    # A quoted value has a longest length, so that a quote left open costs little.
-    r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]{0,2000}\"|'[^']{0,2000}')*+)>|<[!?][^<>]*>", re.I | re.S)
+    r"|<(" + "|".join(UNSEEN) + r")(?=[\s/>])" + _INSIDE + r">(?:[^<]+|<(?!/?\2[\s/>]))*+</\2\s*>"
+    # What looks like a tag but has no > is matched too, so that no part of it is searched again.
+    r"|<(/?)([a-z][^\s/<>]*)(" + _INSIDE + r")(>?)|<[!?][^<>]*>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _ROLE = re.compile(r"""\brole\s*=\s*["']?(\w+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -85,6 +89,8 @@ def _elements(page: str) -> tuple[list[tuple[str, str]], list[int], list[tuple[i
     """
     tokens, ends, elements, open_at, is_open, at, in_head = [], [], [], [], Counter(), 0, False
     for m in _TOKEN.finditer(page):
+        if m[4] and not m[6]:
+            continue  # text
         if m.start() > at:
             tokens.append(("text", page[at:m.start()]))
             ends.append(0)

@@ -33,6 +33,14 @@ def test_main_text_after_elements_without_an_end_tag():
     assert extract(f"<article>{nested}{STORY}</article>", PLAIN_WEIGHTS) == TEXT
 
 
+def test_main_text_beside_long_and_open_quoted_values():
+    image, data = "data:image/png;base64," + "iVBORw0K" * 1000, '{"a": "<b>"}' * 500
+    long = f"""<div data-state='{data}'><img src="{image}"alt="x > y"></div>"""
+    assert extract(f"<body><article><div>{long}{STORY}</div></article>", PLAIN_WEIGHTS) == TEXT
+    assert extract(f'<article>{STORY}<p><a href="/x>More</a> <a href="/y">and more</a></p></article>', PLAIN_WEIGHTS) == (
+        f"{TEXT}\nMore and more")
+
+
 def test_main_text_replaces_the_html_column(spark):
     pages = spark.createDataFrame([(1, f"<article>{STORY}</article>", "old"), (2, None, "old"), (3, "<p>a < b", "old")],
                                   "page_id long, html string, text string")
