@@ -14,6 +14,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,14 +27,16 @@ UNSEEN = "template noscript svg math iframe object select canvas audio video".sp
 HEAD = {"base", "link", "meta"}
 #: Elements that never hold main text, by their meaning.
 ASIDE = set("nav footer aside form button dialog menu".split()) | set(UNSEEN)
-#: Words in a class or id that mark an element as something other than main text.
+#: Words that mark an element as something other than main text. A class or id of such words alone says so for sure; one
+#: that holds other words too, such as "related-work", can be the subject of a section.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist
     comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
     notification overlay pager pagination popup promo promotion recommended related replies respond share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu form".split())
-#: Elements that mark a page's main part, and those that are never taken for an aside by their names.
+#: Elements that mark a page's main part.
 MAIN = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr""".split())
@@ -48,7 +51,7 @@ _TOKEN = re.compile(
     r"|<(" + "|".join(UNSEEN) + r")(?=[\s/>])" + _INSIDE + r">(?:[^<]+|<(?!/?\2[\s/>]))*+</\2\s*>"
     # What looks like a tag but has no > is matched too, so that no part of it is searched again.
     r"|<(/?)([a-z][^\s/<>]*)(" + _INSIDE + r")(>?)|<[!?][^<>]*>", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _ROLE = re.compile(r"""\brole\s*=\s*["']?(\w+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _NAME_PARTS = re.compile(r"[^a-z]+")
@@ -127,24 +130,45 @@ def _elements(page: str) -> tuple[list[tuple[str, str]], list[int], list[tuple[i
     return tokens, ends, elements
 
 
-def _is_aside(name: str, attributes: str) -> bool:
+def _aside_mark(name: str, attributes: str) -> int:
+    """Whether an element says that it holds no main text: 2 for yes, 1 for perhaps, 0 for no."""
     if name in ASIDE:
-        return True
-    if name in MAIN or name in ("html", "body") or not attributes:
-        # Even a comment can be an article, and says so by its names.
-        if name != "article":
-            return False
-    names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))).lower()
+        return 2
+    if name in ("html", "body", "main") or not attributes:
+        return 0
     role = _ROLE.search(attributes)
-    return bool(ASIDE_NAMES & set(_NAME_PARTS.split(names)) or role and role[1].lower() in ASIDE_ROLES
-                or _HIDDEN.search(attributes))
+    if role and role[1].lower() in ASIDE_ROLES or _HIDDEN.search(attributes):
+        return 2
+    mark = 0
+    for kind, *values in _NAMES.findall(attributes):
+        if name in HEADINGS and kind.lower() == "id":
+            continue  # a heading's id repeats its words
+        for one in "".join(values).lower().split():
+            words = set(_NAME_PARTS.split(one)) - {""}
+            if words & ASIDE_NAMES:
+                mark = max(mark, 2 if words <= ASIDE_NAMES else 1)
+    return mark
+
+
+def _main_parts(elements: list, ends: list[int]) -> list[tuple[int, int]]:
+    """The token ranges of the elements that mark a main part.
+
+    Even a comment can be an article, and says so by its names. If they leave it
+    open, an article with a heading is one.
+    """
+    headings = [at for at, name, _ in elements if name in HEADINGS]
+    marks = [(at, ends[at], _aside_mark(name, attributes)) for at, name, attributes in elements if name in MAIN]
+    return [(at, end) for at, end, mark in marks
+            if not mark or mark == 1 and bisect(headings, at) < bisect(headings, end - 1)]
 
 
-def _asides(tokens: list, ends: list[int], elements: list) -> list[tuple[int, int]]:
+def _asides(tokens: list, ends: list[int], elements: list, in_link: list[bool]) -> list[tuple[int, int]]:
     """The token ranges of all elements that hold no main text."""
-    found, until = [], 0
-    main = [(at, ends[at]) for at, name, attributes in elements if name in MAIN and not _is_aside(name, attributes)]
-    cores = [at for at, name, attributes in elements if name == "h1" or name in MAIN and not _is_aside(name, attributes)]
+    found, until, main_until = [], 0, 0
+    main = dict(_main_parts(elements, ends))
+    cores = [at for at, name, _ in elements if name == "h1" or at in main]
+    words = [0, *accumulate(len(text.split()) if name == "text" else 0 for name, text in tokens)]
+    linked = [0, *accumulate(len(text.split()) if name == "text" and a else 0 for (name, text), a in zip(tokens, in_link))]
 
     def holds_core(at: int, end: int) -> bool:
         return bisect(cores, at) < bisect(cores, end - 1)
@@ -152,15 +176,22 @@ def _asides(tokens: list, ends: list[int], elements: list) -> list[tuple[int, in
     for at, name, attributes in elements:
         if at < until:
             continue
-        end = ends[at]
+        end, in_main = ends[at], at < main_until
         if name == "header":  # the header of an article holds its title, the header of a page its menus
-            aside = not any(a < at < b for a, b in main) and not holds_core(at, end)
+            aside = not in_main and not holds_core(at, end)
+        elif name in MAIN:
+            aside = at not in main
         else:
+            mark = _aside_mark(name, attributes)
+            if mark == 1 and (in_main or name == "section" or name in HEADINGS):
+                mark = 2 * (linked[end] - linked[at]) > words[end] - words[at]
             # A wrapper named after something that it holds besides the title or main part stays.
-            aside = _is_aside(name, attributes) and (name in ASIDE or name in MAIN or not holds_core(at, end))
+            aside = mark and (name in ASIDE or not holds_core(at, end))
         if aside and end:
             found.append((at, end))
             until = end
+        elif at in main:
+            main_until = max(main_until, end)
     return found
 
 
@@ -168,8 +199,7 @@ def _counts(page: str) -> tuple[Counter, Counter]:
     """Words and tags inside and outside of the part that a page marks as its main part."""
     tokens, ends, elements = _elements(page)
     inside, outside = Counter(), Counter()
-    main = next(((at, ends[at]) for at, name, attributes in elements
-                 if name in MAIN and not _is_aside(name, attributes)), (0, 0))
+    main = next(iter(_main_parts(elements, ends)), (0, 0))
     for i, (name, text) in enumerate(tokens):
         counter = inside if main[0] < i < main[1] - 1 else outside
         if name == "text":
@@ -229,16 +259,16 @@ def _whole(region: tuple[int, int], best: float, elements: list, ends: list[int]
 def extract(page: str | None, weights: Weights) -> str:
     """The main text of one page: blocks in page order, one a line; empty for null or a page without any."""
     tokens, ends, elements = _elements(page or "")
-    skipped = [False] * len(tokens)
-    for start, end in _asides(tokens, ends, elements):
-        skipped[start:end] = [True] * (end - start)
-
-    # Running sums over the tokens: scores, and words outside and inside of links.
     in_link, until = [False] * len(tokens), 0
     for at, name, _ in elements:
         if name == "a" and ends[at] > until:
             in_link[max(at, until):ends[at]] = [True] * (ends[at] - max(at, until))
             until = ends[at]
+    skipped = [False] * len(tokens)
+    for start, end in _asides(tokens, ends, elements, in_link):
+        skipped[start:end] = [True] * (end - start)
+
+    # Running sums over the tokens: scores, and words outside and inside of links.
     best, region, lowest, begin, sums, prose, linked = 0.0, (0, 0), 0.0, 0, [0.0], [0], [0]
     for i, (name, text) in enumerate(tokens):
         words = len(text.split()) if name == "text" and not skipped[i] else 0

@@ -41,6 +41,14 @@ def test_main_text_beside_long_and_open_quoted_values():
         f"{TEXT}\nMore and more")
 
 
+def test_main_text_keeps_sections_named_after_their_subject():
+    section = f'<section id="related-work"><h2 id="sharing-data">Sharing data</h2><p>{PROSE}</p></section>'
+    share = '<div class="share-buttons"><a href="/s">Send to a friend</a></div><div class="cookie-notice">We use cookies</div>'
+    text = f"{TEXT}\nSharing data\n{PROSE}"
+    assert extract(f'<article class="post tag-social">{STORY}{section}{share}</article>', PLAIN_WEIGHTS) == text
+    assert extract(f"<body><div>{STORY}{section}{share}</div></body>", PLAIN_WEIGHTS) == text
+
+
 def test_main_text_replaces_the_html_column(spark):
     pages = spark.createDataFrame([(1, f"<article>{STORY}</article>", "old"), (2, None, "old"), (3, "<p>a < b", "old")],
                                   "page_id long, html string, text string")
