@@ -281,11 +281,13 @@ def extract(page: str | None, weights: Weights) -> str:
         elif sums[-1] - lowest > best:
             best, region = sums[-1] - lowest, (begin, i + 1)
 
-    # A page that marks its main part says where the region really begins and ends.
+    # The region takes in the rest of every marked part that it reaches, but not the parts around the closest one.
     marked = [(at, ends[at]) for at, name, _ in elements if name in MAIN and not skipped[at]]
-    shared = [(min(b, region[1]) - max(a, region[0]), b - a, a, b) for a, b in marked]
-    if shared and (most := max(s[0] for s in shared)) > 0:
-        region = min((s for s in shared if s[0] == most), key=lambda s: s[1])[2:]
+    reached = [(a, b) for a, b in marked if a < region[1] and b > region[0]]
+    if reached:
+        first, last = min(reached, key=lambda s: (max(s[0], region[0]) - min(s[1], region[1]), s[1] - s[0]))
+        inner = [(a, b) for a, b in reached if a >= first or b <= first]
+        region = (min(region[0], *(a for a, _ in inner)), max(region[1], *(b for _, b in inner)))
     elif best:
         region = _whole(region, best, elements, ends, sums, prose, linked)
         titles = [at for at, name, _ in elements if name == "h1" and not skipped[at]]

@@ -49,6 +49,13 @@ def test_main_text_keeps_sections_named_after_their_subject():
     assert extract(f"<body><div>{STORY}{section}{share}</div></body>", PLAIN_WEIGHTS) == text
 
 
+def test_main_text_spread_over_marked_parts():
+    parts = f"<article>{STORY}</article><article>{STORY}</article>"
+    assert extract(f"<body><nav>Home</nav>{parts}<footer>Imprint</footer></body>", PLAIN_WEIGHTS) == f"{TEXT}\n{TEXT}"
+    links = '<ul><li><a href="/a">Most read: ten ways to cook an egg</a></li></ul>'
+    assert extract(f"<main>{links}<article>{STORY}</article>{links}</main>", PLAIN_WEIGHTS) == TEXT
+
+
 def test_main_text_replaces_the_html_column(spark):
     pages = spark.createDataFrame([(1, f"<article>{STORY}</article>", "old"), (2, None, "old"), (3, "<p>a < b", "old")],
                                   "page_id long, html string, text string")
