@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from pricewatch.llm.decontamination import SEEDS, SPAN, WINDOW, find_overlaps
+from pricewatch.llm.decontamination import PERCENT, SEEDS, SHORT_SEEDS, SPAN, WINDOW, find_overlaps
 from pricewatch.llm.language import identify, train
 from pricewatch.llm.main_text import PLAIN_WEIGHTS, extract, extract_main_text
 from pricewatch.llm.surrogates import replace_entities
@@ -100,6 +100,25 @@ def test_seeds_hit_whatever_two_words_are_replaced():
         assert any(not {at + x for x in seed} & set(gone) for seed in SEEDS for at in range(WINDOW - SPAN + 1))
 
 
+def test_seeds_of_short_passages_hit_whatever_words_may_be_replaced():
+    for words in range(1, WINDOW):
+        seeds = [s for (a, b), more in SHORT_SEEDS.items() if a <= words <= b for s in more] + list(SEEDS) * (words >= SPAN)
+        for gone in itertools.combinations(range(words), words * (100 - PERCENT) // 100):
+            assert any(not {at + x for x in seed} & set(gone) for seed in seeds for at in range(words - seed[-1])), (words, gone)
+
+
+def test_short_passages_and_those_without_spaces_are_found(spark):
+    words = [f"word{i}" for i in range(12)]
+    items = [(n, " ".join(words[:n])) for n in (1, 2, 3, 4, 5, 8, 10)] + [(20, "水はどこから来ますか。"), (21, "น้ำมาจากไหน")]
+    changed = {5: (2,), 8: (3,), 10: (3, 6)}
+    docs = [(n, "before " + " ".join("new" if i in changed.get(n, ()) else w for i, w in enumerate(words[:n])) + " after")
+            for n in (1, 2, 3, 4, 5, 8, 10)] + [(20, "質問:水はどこから来ますか?川から。"), (21, "ถามน้ำมาจากไหนครับ"), (30, "none of them")]
+    found = {(r["doc_id"], r["item_id"], r["first_word"]) for r in find_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {(n, n, 1) for n in (1, 2, 3, 4, 5, 8, 10)} | {(20, 20, 2), (21, 21, 3)} <= found
+    assert not any(doc == 30 for doc, _, _ in found) and (3, 4, 1) not in found
+
+
 def test_passages_with_replaced_words_are_found(spark):
     passage = [f"Item{i}" for i in range(20)]
     changed = [w if i not in (5, 11) else "other" for i, w in enumerate(passage)]
