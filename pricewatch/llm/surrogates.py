@@ -7,28 +7,45 @@ surrogate, and no surrogate is an entity found in the collection.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.llm import names
 from pricewatch.llm.frames import stored
+from pricewatch.llm.names import GIVEN_NAMES
 
-# Given names that are recognised, and that replace one another, by gender and script.
-GIVEN_NAMES = {
-    "female latin": "Anna Maria Julia Laura Sarah Emma Sophie Claire Lucia Carmen Elena Martha Helen Alice Ingrid Monika",
-    "male latin": "Thomas Michael Peter Martin David Daniel Robert Carlos Miguel Antonio Pierre Louis Hans Stefan James Henry",
-    "female cyrillic": "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана",
-    "male cyrillic": "Иван Пётр Сергей Дмитрий Николай Андрей Алексей Михаил",
-}
 # Syllables of made-up surnames.
 SURNAMES = {
     "latin": ("Al Bar Cor Dal Fer Gar Hol Kel Lan Mor Nor Pal Ros Sal Tor Wel", "den ford gan holt ler man nes ric ström sen ton vak wald well zano zer"),
     "cyrillic": ("Бел Вор Гор Дан Зим Кал Лан Мор", "анов евский енко илин оров отин унов ычев"),
+    "greek": ("Αλεξ Γεωργ Δημ Καρ Λαμπ Μαρ Παπ Στεφ", "άκης άκος άτος έλης ίδης ίνος όπουλος ούδης"),
 }
-# Titles after which a capitalised word is a surname.
+# Titles after which one or two capitalised words are a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
-_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, letter by letter, so that a long list costs little."""
+    rest = {}
+    for word in words:
+        rest.setdefault(word[:1], set()).add(word[1:])
+    ends = rest.pop("", None) is not None
+    branches = "|".join(letter.replace("'", "['’]") + _one_of(rest[letter]) for letter in sorted(rest))
+    return f"(?:{branches})" + "?" * ends if branches else ""
+
+
+_GIVEN = _one_of(" ".join(GIVEN_NAMES.values()).split())
+# A capitalised word, also a double name, but without an 's at its end.
+_NAME = r"\p{Lu}(?:\p{L}+|(?=['’]))(?:['’-]\p{L}{2,})*"
+_INITIAL = r"(?:\p{Lu}\.? )?"
+#: Parts of names: a listed given name before a further name, what follows one or a title, and listed surnames.
+NAME = "|".join((
+    rf"(?=\p{{Lu}})(?<!\p{{L}}){_GIVEN}(?= {_INITIAL}{_NAME})",
+    rf"(?=\p{{Lu}})(?<= )(?<=(?<!\p{{L}})(?:{_GIVEN} |(?:{'|'.join(TITLES)})\.? (?:\p{{Lu}}[\p{{L}}'’-]{{1,30}} )?){_INITIAL}){_NAME}",
+    rf"(?=\p{{Lu}})(?<!\p{{L}}){_one_of(names.SURNAMES.split())}(?!\p{{L}})",
+))
 #: Every kind of entity; a match is one entity. Names are matched part by part.
 ENTITY = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",  # mail address
@@ -38,25 +55,31 @@ ENTITY = "|".join((
     r"(?<![\p{L}\p{N}])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",  # social security number
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",  # bank account
     r"(?<![\p{L}\p{N}])(?=[0-9A-Za-z_]*\d)(?=[0-9A-Za-z_]*[A-Za-z])[0-9A-Za-z_]{24,}(?![\p{L}\p{N}])",  # access token
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_GIVEN})(?= {_NAME})",
-    rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|{'|'.join(TITLES)})\.? ){_NAME}",
+    NAME,
 ))
 
 
+def _entities_of(text: Column) -> Column:
+    """The pattern for a text's entities: ENTITY, and any name found in the text wherever else it stands alone."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(NAME), 0))
+    return F.when(F.size(found) > 0, F.concat(
+        F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(found, "|"), F.lit(r")(?!\p{L})"))).otherwise(F.lit(ENTITY))
+
+
 def _kind(entity: Column) -> Column:
     given = F.lit(None).cast("string")
     for kind, names in GIVEN_NAMES.items():
         given = F.coalesce(given, F.when(entity.isin(names.split()), f"given {kind}"))
     return (F.when(entity.contains("@"), "mail").when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "network")
             .when(entity.rlike(r"\d"), "code").when(given.isNotNull(), given)
-            .when(entity.rlike(r"\p{IsCyrillic}"), "surname cyrillic").otherwise("surname latin"))
+            .when(entity.rlike(r"\p{IsCyrillic}"), "surname cyrillic").when(entity.rlike(r"\p{IsGreek}"), "surname greek").otherwise("surname latin"))
 
 
 def _picked(words: str, stream: Column, at: int | Column) -> Column:
     """A word chosen by three hexadecimal digits of ``stream``."""
     words = words.split()
     number = F.conv(F.substring(stream, at, 3), 16, 10).cast("int")
-    return F.element_at(F.array(*map(F.lit, words)), number % len(words) + 1)
+    return F.element_at(F.split(F.lit(" ".join(words)), " "), number % len(words) + 1)
 
 
 def _normal(entity: Column, kind: Column) -> Column:
@@ -138,13 +161,17 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace every mail and network address, number, token and name of ENTITY in the whole texts.
 
+    A name found once in a text is replaced wherever it stands in that text. Not
+    recognised are names in capitals only or in scripts without capitals, given names
+    that stand alone throughout, and unlisted names without a title or listed given name.
+
     Only the entities' own characters change. Texts without entities, and null,
     stay as they are; so do all other columns. ``n_entities`` tells how many
     were replaced in a row (a column of that name is overwritten). Documents
     are told apart by id and text, so rows that repeat an id keep their own text.
     """
     row = F.md5(F.concat_ws("\0", F.col(id_col).cast("string"), F.col(text_col)))
-    found = (docs.select(row.alias("row"), F.regexp_extract_all(text_col, F.lit(ENTITY), 0).alias("found"))
+    found = (docs.select(row.alias("row"), F.regexp_extract_all(text_col, _entities_of(F.col(text_col)), 0).alias("found"))
              .where(F.size("found") > 0).select("row", F.posexplode("found").alias("place", "original"))
              .withColumn("kind", _kind(F.col("original")))
              .withColumn("entity", _normal(F.col("original"), F.col("kind"))))
@@ -155,7 +182,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
                .select("row", "place", _spelled(F.col("surrogate"), F.col("original"), F.col("kind")).alias("new"))
                .groupBy("row").agg(F.sort_array(F.collect_set(F.struct("place", "new"))).alias("new")))
     # The text between the entities, and the surrogates, take turns.
-    between = F.split(text_col, ENTITY, -1)
+    between = F.split(text_col, _entities_of(F.col(text_col)), -1)
     joined = F.array_join(F.zip_with(between, F.col("new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     columns = [c for c in docs.columns if c not in (text_col, "n_entities")]
     return (docs.withColumn("row", row).join(stored(spelled, "spelled"), "row", "left")

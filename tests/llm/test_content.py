@@ -95,6 +95,17 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark):
     assert len(set(text[5].split())) == 4
 
 
+def test_surrogates_of_names_hold_throughout_a_text(spark):
+    # The persons are made up for the test.
+    rows = [(1, "Anna Ziller came. Then Ziller left, and Ziller's dog too."), (2, "John Smith and Mary K. Quarrel met Mr John Zabel."),
+            (3, "Γιώργος Ζάππας, Екатерина Зубкова"), (4, "The Ziller valley")]
+    found = {r["doc_id"]: r["text"] for r in replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for name in "Anna Ziller John Smith Mary Quarrel Zabel Γιώργος Ζάππας Екатерина Зубкова".split():
+        assert not any(name in found[i] for i in (1, 2, 3)), (name, found)
+    surname = found[1].split(" came")[0].split()[1]
+    assert found[1].endswith(f" came. Then {surname} left, and {surname}'s dog too.") and found[4] == rows[3][1]
+
+
 def test_seeds_hit_whatever_two_words_are_replaced():
     for gone in itertools.combinations(range(WINDOW), 2):
         assert any(not {at + x for x in seed} & set(gone) for seed in SEEDS for at in range(WINDOW - SPAN + 1))
