@@ -14,11 +14,8 @@ ids as little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import hashlib
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,98 +23,24 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pricewatch.llm.frames import part_offsets
+from pricewatch.llm.pieces import ID, piece_encoder
 
-ID = np.dtype("<u4")
-#: Pieces of text whose ids a task remembers; the first ones seen are mostly the frequent ones.
-REMEMBERED = 300_000
-#: Pieces that the tokenizer gets at a time, and characters of text.
-PIECES, CHARS = 20_000, 1 << 20
+#: Characters of text that are encoded together.
+CHARS = 1 << 22
 #: A block is closed at this many bytes of payload.
 BLOCK_BYTES = 1 << 20
 BLOCKS = ("part int, block int, dictionary string, first_id long, last_id long, "
           "doc_ids array<long>, n_tokens array<long>, offsets array<long>, payload binary")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(tokenizer_json: str) -> Tokenizer:
-    return Tokenizer.from_str(tokenizer_json)
-
-
-@lru_cache(maxsize=1)
-def _begins_word(tokenizer_json: str) -> np.ndarray:
-    """Per id: whether its token begins with a space or a line break, as a byte-level vocabulary writes them."""
-    vocabulary = _tokenizer(tokenizer_json).get_vocab()
-    begins = np.zeros(max(vocabulary.values()) + 1, bool)
-    begins[[i for token, i in vocabulary.items() if token[0] in "\u0120\u010a"]] = True
-    return begins
-
-
-def _is_word(piece: str) -> bool:
-    """Whether a piece is one space or line break and then other characters only."""
-    return piece[:1] in (" ", "\n") and len(piece.split()) == 1 and len(piece.strip()) == len(piece) - 1
-
-
-class PieceEncoder:
-    """Whole texts to ids, asking the tokenizer only for pieces not seen before.
-
-    A byte-level tokenizer starts a new token at a single space or line break
-    between other characters, so a text may be cut there and its pieces encoded
-    alone, or joined with others and told apart by the tokens that begin them.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = _tokenizer(tokenizer_json)
-        self._begins = _begins_word(tokenizer_json)
-        self._known: dict[str, bytes] = {}
-
-    def _encoded(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        words, others = [], []
-        for piece in pieces:
-            (words if _is_word(piece) else others).append(piece)
-        for at in range(0, len(others), PIECES):
-            some = others[at:at + PIECES]
-            for piece, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                yield piece, np.array(found.ids, ID).tobytes()
-        for at in range(0, len(words), PIECES):
-            some = words[at:at + PIECES]
-            ids = np.array(self._tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, ID)
-            cuts = [*(np.flatnonzero(self._begins[ids]) * ID.itemsize).tolist(), ids.nbytes]
-            data = ids.tobytes()
-            yield from zip(some, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes."""
-        cut = [_pieces(t) for t in texts]
-        known = self._known
-        unseen = list({p for pieces in cut for p in pieces if p not in known})
-        extra = dict(self._encoded(unseen))
-        room = REMEMBERED - len(known)
-        known.update(islice(extra.items(), max(room, 0)))
-        if len(extra) <= room:
-            return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-        return [b"".join([known.get(p) or extra.get(p, b"") for p in pieces]) for pieces in cut]
-
-
-_CUT = re.compile(r"(?<=\S)(?= \S)")
-
-
-def _pieces(text: str) -> list[str]:
-    plain = not ("\0" in text or "  " in text or "\n " in text or " \n" in text or text[-1:] == " ")
-    if plain and (text.isprintable() or not any(c.isspace() for c in set(text) - {" ", "\n"})):
-        text = text.replace(" ", "\0 ")
-        return (text if "\n\n" in text else text.replace("\n", "\0\n")).split("\0")
-    return _CUT.split(text)
-
-
 def train_dictionary(docs: DataFrame, tokenizer_json: str, samples: int = 2000, max_chars: int = 4000,
                      size: int = 1 << 16, text_col: str = "text") -> bytes:
     """A zstandard dictionary from the ids of at most ``samples`` texts of at most ``max_chars`` characters."""
     texts = [r[0] for r in docs.where(F.length(text_col).between(1, max_chars)).select(text_col).limit(samples).collect()]
     try:
-        return zstandard.train_dictionary(size, PieceEncoder(tokenizer_json).encode(texts)).as_bytes()
+        return zstandard.train_dictionary(size, piece_encoder(tokenizer_json).encode(texts)).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too uniform samples
         return b""
 
@@ -139,7 +62,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        encoder, part, block = PieceEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, block = piece_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
 
         def closed() -> pd.DataFrame:

@@ -11,8 +11,9 @@ from pricewatch.llm.frames import new_folder, read_corpus
 from pricewatch.llm.jobs import tokenizer_file
 from pricewatch.llm.mixing import mix_sources
 from pricewatch.llm.perfect_hash import PerfectHash
+from pricewatch.llm.pieces import PieceEncoder
 from pricewatch.llm.sharding import byte_balanced_shards
-from pricewatch.llm.token_store import PieceEncoder, read_documents, read_index, write_tokens
+from pricewatch.llm.token_store import read_documents, read_index, write_tokens
 
 TEXTS = [(3, "Two  spaces\tand a tab"), (1, "plain words here"), (2, None), (4, ""), (9, "ß é\n\n end "), (9, "ß é\n\n end "),
          (5, "long text " * 50_000)]
@@ -47,12 +48,16 @@ def test_shards_are_balanced_and_contiguous(spark):
 
 
 def test_pieces_encode_like_whole_texts():
-    encoder, whole = PieceEncoder(tokenizer_file()), Tokenizer.from_str(tokenizer_file())
+    whole = Tokenizer.from_str(tokenizer_file())
     rng = random.Random(1)
     parts = ["a", "B1", " ", "  ", "\n", "\t", "\0", "é", "'s", " ", " ", "\x1c", "中文", "!!", "\r\n", "🙂"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
-    expected = [np.array(x.ids, "<u4").tobytes() for x in whole.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode(texts) == expected
+    texts += ["a word<|endoftext|> more", "a <|endoftext|>, <|endoftext|>\n<|endoftext|>", "   ", "x   y \n \n z", "end.'tis", "²a.b", "one, two,\nThree"]
+    for special_as_text in (False, True):
+        encoder, whole.encode_special_tokens = PieceEncoder(tokenizer_file(), special_as_text), special_as_text
+        expected = [np.array(x.ids, "<u4").tobytes() for x in whole.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.encode(texts) == expected
+        assert encoder.encode(texts) == expected  # from memory
 
 
 def test_token_store_round_trip(spark):
