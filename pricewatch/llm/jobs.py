@@ -19,6 +19,7 @@ from pricewatch.llm.line_dedup import drop_common_lines
 from pricewatch.llm.main_text import extract_main_text
 from pricewatch.llm.mixing import mix_sources
 from pricewatch.llm.near_dedup import near_duplicates
+from pricewatch.llm.packing import pack_documents
 from pricewatch.llm.sharding import byte_balanced_shards
 from pricewatch.llm.surrogates import replace_entities
 from pricewatch.llm.token_store import read_index, write_tokens
@@ -96,3 +97,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark passage found in a document: doc_id, item_id, first_word, n_words, n_equal."""
     return find_overlaps(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 1024 tokens: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset."""
+    return pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer_file(), length=1024).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
