@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.llm.alignment import align_documents
 from pricewatch.llm.decontamination import find_overlaps
+from pricewatch.llm.divergence import source_divergence
 from pricewatch.llm.exact_dedup import DigestIndex, deduplicate
 from pricewatch.llm.frames import new_folder, read_corpus
 from pricewatch.llm.language import identify, train
@@ -34,6 +36,12 @@ def tokenizer_file() -> str:
         return file.read()
 
 
+def piece_model() -> bytes:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page: page_id, url, text, n_chars."""
     pages = read_corpus(spark, data_dir, "pages")
@@ -103,3 +111,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 1024 tokens: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset."""
     return pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer_file(), length=1024).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words: lang, source, part, item, value, rank."""
+    return source_divergence(read_corpus(spark, data_dir, "documents"), min_docs=10, top=10)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' ids cover each document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256."""
+    return align_documents(read_corpus(spark, data_dir, "documents"), tokenizer_file(), piece_model())[0]

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 #: Pieces that one Python worker remembers (about 200 bytes each); then it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_150_000
 #: Pieces that the tokenizer gets at a time.
 AT_ONCE = 20_000
 
@@ -76,16 +76,17 @@ class PieceEncoder:
     tokenizer itself, or with ``special_as_text`` the ids of its characters.
     """
 
-    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False, remembered: int = REMEMBERED):
+        self._remembered = remembered
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = special_as_text
         special = [] if special_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         # Without special tokens this matches nothing.
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        vocabulary = self._tokenizer.get_vocab()
+        self.vocabulary = self._tokenizer.get_vocab()
         # Tokens that begin with a space or a line break, as a byte-level vocabulary writes them.
-        self._begins = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._begins[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
+        self._begins = np.zeros(max(self.vocabulary.values()) + 1, bool)
+        self._begins[[i for token, i in self.vocabulary.items() if token[0] in "ĠĊ"]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -135,7 +136,7 @@ class PieceEncoder:
 
     def encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has ids[offsets[i]:offsets[i + 1]]."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._remembered:
             self._forget()
         if not texts:
             return np.empty(0, ID), np.zeros(1, np.int64)
