@@ -27,9 +27,9 @@ from pricewatch.llm.frames import stored
 from pricewatch.llm.pieces import Growing, PieceEncoder, cut_pieces, runs
 
 #: Characters of text that are aligned together, and at most in one block.
-CHARS, BLOCK_CHARS = 1 << 21, 1 << 25
-#: Pieces that one Python worker remembers; then it starts anew.
-REMEMBERED = 600_000
+CHARS, BLOCK_CHARS = 1 << 20, 1 << 23
+#: Pieces and their parts that one Python worker remembers; then it starts anew.
+REMEMBERED, PARTS = 500_000, 150_000
 BLOCK = pa.schema([
     ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_a", pa.list_(pa.int64())), ("n_b", pa.list_(pa.int64())),
     ("n_groups", pa.list_(pa.int64())), ("n_links", pa.list_(pa.int64())), ("digests", pa.list_(pa.string())),
@@ -86,7 +86,7 @@ class Aligner:
     """
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self._a = PieceEncoder(tokenizer_json, special_as_text=True, remembered=REMEMBERED)
+        self._a = PieceEncoder(tokenizer_json, special_as_text=True, remembered=PARTS)
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model)
         byte, vocabulary = _byte_values(), self._a.vocabulary
         self._bytes_a = [b""] * (max(vocabulary.values()) + 1)
@@ -189,7 +189,7 @@ class Block:
                 a = b
             spelled = "".join([groups[p] for p in of_doc[a:b]])[:-1]
             self.digests.append(hashlib.sha256(spelled.encode()).hexdigest() if spelled else "")
-            self.pieces.append(numbers[a:b])
+            self.pieces.append(numbers[a:b].astype(np.int32))
             self.ends.append(self.ends[-1] + b - a)
         self.doc_ids += doc_ids
         self.figures.append(figures[:, :4])
