@@ -117,14 +117,15 @@ def collapse_rare(df: DataFrame, column: str = VEHICLES.model_column,
     return joined.withColumn(column, F.coalesce(F.col("_frequent"), F.lit(other))).drop("_frequent")
 
 
-def clean_listings(raw: DataFrame, preset: ListingPreset = VEHICLES) -> DataFrame:
+def clean_listings(raw: DataFrame, preset: ListingPreset = VEHICLES, carry: Iterable[str] = ()) -> DataFrame:
     """The whole cleaning recipe: raw listings to the clean modelling table.
 
     Order matters: rare models are counted over every raw row before the
     range filters, so a kept model can end with fewer rows than the threshold.
+    Columns in ``carry`` follow the clean ones, with their raw values.
     """
     needed = [preset.key, preset.label, preset.year_column, *preset.category_columns,
-              preset.odometer_column]
+              preset.odometer_column, *carry]
     missing = [c for c in needed if c not in raw.columns]
     if missing:
         raise ValueError(f"raw listings lack columns: {missing}")
@@ -136,7 +137,7 @@ def clean_listings(raw: DataFrame, preset: ListingPreset = VEHICLES) -> DataFram
     df = filter_year(df, preset)
     df = derive_age(df, preset)
     df = fill_unknown(df, preset.filled_categories, preset.missing_value)
-    return df.select(*[F.col(c) for c in preset.clean_columns])
+    return df.select(*[F.col(c) for c in (*preset.clean_columns, *carry)])
 
 
 def clean_schema(preset: ListingPreset = VEHICLES) -> T.StructType:

@@ -81,6 +81,19 @@ def test_listing_files_load_from_a_path(spark, tmp_path):
         read_listing_files(spark, str(tmp_path / "absent.csv"))
 
 
+def test_each_file_follows_its_own_header(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "a.csv").write_text("id,price,model\n1,900,x\n")
+    (folder / "b 1%.csv").write_text('\ufeffprice,"id",,model,extra,fuel\r\n2000,2,7,"y, z",e,gas\r\n3000,3\r\n', newline="")
+    (folder / "empty.csv").write_text("price,id\n")
+    (folder / "none.csv").write_text("")
+    rows = sorted(read_listing_files(spark, str(folder)).collect(), key=lambda r: r.id)
+    assert [(r.id, r.price, r.model, r.fuel, r.file_name) for r in rows] == [
+        (1, 900, "x", None, "a.csv"), (2, 2000, "y, z", "gas", "b 1%.csv"), (3, 3000, None, None, "b 1%.csv")]
+    assert read_listing_files(spark, str(folder / "empty.csv")).count() == 0
+
+
 def test_null_marks_of_other_tools_are_kept_as_text(spark, tmp_path):
     df = spark.createDataFrame([(1, "\\N"), (2, "null"), (3, None)], "id long, a string")
     csv_files.write_csv(df, str(tmp_path / "marks"))
