@@ -1,10 +1,8 @@
 """Label separation, one-hot vocabulary, feature manifest and encoders.
 
-The vocabulary (distinct levels per category column) is the one thing the
-Spark driver holds: the encoder needs it, and it is bounded by the rare-level
-collapse, not by the row count. ``Manifest`` checks its size before using it.
-Encoding is then a projection (map lookups, or Spark ML's indexer and
-one-hot encoder), with no join or shuffle per row.
+Tables are encoded by joining the stored levels, so any number of them will do.
+Spark ML's indexer and one-hot encoder, which training uses, need the vocabulary
+on the driver: ``Manifest`` holds it there and checks its size first.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml import Transformer
 from pyspark.ml.feature import (OneHotEncoder, StringIndexerModel, VectorAssembler,
                                 VectorSlicer)
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.config import VEHICLES, ListingPreset
@@ -65,11 +63,11 @@ class Manifest:
                     categories: Sequence[str] = VEHICLES.category_columns,
                     max_levels: int = MAX_VOCABULARY) -> "Manifest":
         """Collect a ``one_hot_fit`` frame after checking that it fits the driver."""
-        n = levels.count()
-        if n > max_levels:
-            raise ValueError(f"vocabulary of {n} levels exceeds {max_levels}; collapse rare levels first")
+        rows = levels.select("source_column", "level").limit(max_levels + 1).collect()
+        if len(rows) > max_levels:
+            raise ValueError(f"a vocabulary of more than {max_levels} levels; collapse rare levels first")
         by_col: dict[str, list[str]] = {c: [] for c in categories}
-        for r in levels.select("source_column", "level").collect():
+        for r in rows:
             by_col.setdefault(r["source_column"], []).append(r["level"])
         return cls(tuple(numeric), tuple(categories),
                    {c: tuple(sorted(v)) for c, v in by_col.items()})
@@ -94,22 +92,6 @@ class Manifest:
         return spark.createDataFrame(self.rows(),
                                      "position int, feature string, source_column string, level string")
 
-    def lookup(self, column: str) -> Column:
-        """Map from a kept level of ``column`` to its feature name, as a literal."""
-        kept = self.levels.get(column, ())[1:]
-        if not kept:
-            return F.create_map().cast("map<string,string>")
-        return F.map_from_arrays(F.array(*[F.lit(v) for v in kept]),
-                                 F.array(*[F.lit(f"{column}_{v}") for v in kept]))
-
-    def active_features(self) -> Column:
-        """Indicator features equal to 1 for a row, by ascending manifest position.
-
-        Exact string match: null, unseen and first levels activate nothing.
-        """
-        hits = [F.try_element_at(self.lookup(c), F.col(f"`{c}`")) for c in self.categories]
-        return F.filter(F.array(*hits), lambda x: x.isNotNull())
-
 
 @dataclass(frozen=True)
 class ManifestTable:
@@ -145,10 +127,23 @@ def feature_manifest(levels: DataFrame, numeric: Sequence[str] = VEHICLES.numeri
     return numeric_rows.unionByName(indicators)
 
 
-def encode_rows(df: DataFrame, manifest: Manifest, keep: Sequence[str]) -> DataFrame:
-    """keep..., the numeric features and the array of active indicator features."""
-    return df.select(*keep, *[F.col(c).cast("double").alias(c) for c in manifest.numeric],
-                     manifest.active_features().alias("active_features"))
+def encode_rows(df: DataFrame, levels: DataFrame, keep: Sequence[str],
+                numeric: Sequence[str] = VEHICLES.numeric_features,
+                categories: Sequence[str] = VEHICLES.category_columns) -> DataFrame:
+    """keep..., the numeric features and ``active_features``, the indicators equal to 1 by manifest position.
+
+    ``levels`` is a ``one_hot_fit`` frame, best stored by source column: Spark then
+    sends a column's levels to every task when their files are small, and
+    shuffles them when they are not. Values match exactly; null, unseen and first
+    levels activate nothing.
+    """
+    for i, c in enumerate(categories):
+        kept = levels.where((F.col("source_column") == c) & F.col("kept")).select(
+            F.col("level").alias(f"_level{i}"), F.concat_ws("_", "source_column", "level").alias(f"_active{i}"))
+        df = df.join(kept, df[c] == kept[f"_level{i}"], "left")
+    # A row has one value per column, so the columns' order is that of the manifest.
+    return df.select(*keep, *[F.col(c).cast("double").alias(c) for c in numeric],
+                     F.array_compact(F.array(*(f"_active{i}" for i in range(len(categories))))).alias("active_features"))
 
 
 def vector_stages(manifest: Manifest, output: str = "features") -> list[Transformer]:

@@ -30,7 +30,8 @@ from pricewatch.sources.tables import read_table, table_path
 
 RUNS_DDL = ("run_id string, started_at timestamp, model string, n_estimators int, candidate boolean, "
             "test_size double, random_state int, train_mae double, test_mae double, train_rows bigint, "
-            "test_rows bigint, num_features bigint, training_data_path string, version string, input_state string")
+            "test_rows bigint, num_features bigint, training_data_path string, version string, input_state string, "
+            "max_depth int")
 PROMOTIONS_DDL = ("decided_at timestamp, candidate_version string, production_version string, "
                   "n bigint, production_mae double, candidate_mae double, promote boolean")
 
@@ -76,6 +77,18 @@ def input_state(spark: SparkSession, data_dir: str) -> str:
     return f"{row['n']}:{row['digest']}"
 
 
+def append_run(spark: SparkSession, data_dir: str, metrics: dict, params: ForestParams = FOREST,
+               started: dt.datetime | None = None, version: str | None = None, state: str | None = None) -> str:
+    """Append a run's parameters and its ``metrics_record`` to the history; returns the run's id."""
+    run_id = uuid.uuid4().hex
+    record = {**metrics, "run_id": run_id, "started_at": started or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+              "n_estimators": params.num_trees, "test_size": params.test_size, "random_state": params.seed,
+              "max_depth": params.max_depth, "version": version, "input_state": state}
+    names = [field.split()[0] for field in RUNS_DDL.split(", ")]
+    append_table(spark.createDataFrame([tuple(record[n] for n in names)], RUNS_DDL), _paths(spark, data_dir)["runs"])
+    return run_id
+
+
 def with_split(df: DataFrame) -> DataFrame:
     return sampling.train_test_split(df)
 
@@ -90,12 +103,18 @@ def write_baseline(df: DataFrame, path: str) -> DataFrame:
     return replace_table(snap, path, partition_by=["split"])
 
 
+def read_baseline(spark: SparkSession, version: str) -> DataFrame:
+    """The features that a version was fitted on: what incoming data is compared with."""
+    return spark.read.parquet(f"{version}/baseline").where("split = 'train'")
+
+
 def train_run(spark: SparkSession, data_dir: str, candidate: bool = False,
               table: str | None = None, params: ForestParams = FOREST) -> tuple[DataFrame, str]:
     """Encode, split, fit, evaluate and store one model; returns (metrics row, version).
 
     A production run trains on the clean table and replaces the drift
     baseline; a candidate run trains on ``table`` and leaves the baseline.
+    Every version also keeps the baseline of its own (see ``read_baseline``).
     The vocabulary is learned on the whole input before the split.
     """
     ensure_checkpoint_dir(spark)
@@ -114,18 +133,13 @@ def train_run(spark: SparkSession, data_dir: str, candidate: bool = False,
     scored = training.predict(model, data.select("split", "label", *VEHICLES.feature_columns))
     metrics = training.metrics_record(scored, manifest.size, source_path, candidate,
                                       params.model_name).first().asDict()
-    run_id = uuid.uuid4().hex
-    info = {**metrics, "run_id": run_id, "num_trees": params.num_trees,
-            "max_depth": params.max_depth, "seed": params.seed}
+    info = {**metrics, "num_trees": params.num_trees, "max_depth": params.max_depth, "seed": params.seed}
     version = training.save_version(model, manifest, paths["models"], info)
     _FITTED[version] = model
     training.write_metrics_json(spark.createDataFrame([metrics], training.METRICS_DDL),
                                 f"{version}/metrics")
-    record = spark.createDataFrame([(
-        run_id, started, params.model_name, params.num_trees, candidate, params.test_size,
-        params.seed, metrics["train_mae"], metrics["test_mae"], metrics["train_rows"],
-        metrics["test_rows"], metrics["num_features"], source_path, version, state)], RUNS_DDL)
-    append_table(record, paths["runs"])
+    write_baseline(data, f"{version}/baseline")
+    append_run(spark, data_dir, metrics, params, started, version, state)
     if not candidate:
         write_baseline(data, paths["baseline"])
     out = spark.read.schema(training.METRICS_DDL).json(f"{version}/metrics").select(
@@ -182,14 +196,6 @@ def train_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def encode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = listings.clean_frame(spark, data_dir)
-    manifest = manifest_of(clean)
-    enc = FE.encode_rows(with_split(clean).withColumnRenamed("price", "label"), manifest,
-                         ["id", "label", "split"])
-    return enc.select("id", "label", "split", "odometer", "car_age", "active_features")
-
-
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and train error of the forest fitted on the clean train side."""
     info = version_info(spark, production_run_version(spark, data_dir))
@@ -237,14 +243,7 @@ def _standin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one run record of the stand-in production model and return it."""
-    m = _standin_metrics(spark, data_dir).first()
-    run_id = uuid.uuid4().hex
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame([(
-        run_id, started, m["model"], FOREST.num_trees, False, FOREST.test_size, FOREST.seed,
-        m["train_mae"], m["test_mae"], m["train_rows"], m["test_rows"], m["num_features"],
-        m["training_data_path"], None, None)], RUNS_DDL)
-    append_table(record, _paths(spark, data_dir)["runs"])
+    run_id = append_run(spark, data_dir, _standin_metrics(spark, data_dir).first().asDict())
     return (read_runs(spark, data_dir).where(F.col("run_id") == run_id)
             .select("model", "n_estimators", "candidate", "test_size", "random_state", "train_mae",
                     "test_mae", "train_rows", "test_rows", "num_features"))

@@ -5,8 +5,8 @@ WITH norm AS (
   FROM vehicle_listings
 ),
 freq AS (SELECT m FROM norm WHERE m IS NOT NULL GROUP BY m HAVING count(*) >= 200),
-clean AS (
-  SELECT n.id, n.price,
+carried AS (
+  SELECT n.id, n.price, n.VIN AS raw_vin, n.scraped_at,
          coalesce(n.manufacturer, 'unknown') AS manufacturer,
          coalesce(f.m, 'other') AS model,
          coalesce(n.fuel, 'unknown') AS fuel,
@@ -23,6 +23,7 @@ clean AS (
     AND NOT isnan(n.odometer) AND n.odometer > 0 AND n.odometer < 300000
     AND NOT isnan(n.year) AND n.year >= 1990 AND n.year <= 2024
 ),
+clean AS (SELECT * EXCLUDE (raw_vin, scraped_at) FROM carried),
 split AS (
   SELECT *, CASE WHEN CAST('0x' || substr(md5(concat('split:42:', CAST(id AS VARCHAR))), 1, 8) AS BIGINT) % 10000 < 2000
                  THEN 'test' ELSE 'train' END AS split

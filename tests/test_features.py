@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.operators import features as FE
 from pricewatch.operators import sampling
+from pricewatch.sources.sinks import replace_table
 
 
 def test_drop_first_encoding_and_unseen_levels(spark):
@@ -13,14 +14,23 @@ def test_drop_first_encoding_and_unseen_levels(spark):
     assert [r[1] for r in manifest.rows()] == ["odometer", "c_b", "c_c"]
     new = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 1.0), ("z", 1.0), (None, 1.0)],
                                 "c string, odometer double")
-    active = [r.active_features for r in FE.encode_rows(new, manifest, ["c"]).collect()]
-    assert active == [[], ["c_b"], ["c_c"], [], []]
+    encoded = FE.encode_rows(new, FE.one_hot_fit(fit, ["c"]), ["c"], ["odometer"], ["c"])
+    assert {r.c: r.active_features for r in encoded.collect()} == {"a": [], "b": ["c_b"], "c": ["c_c"], "z": [], None: []}
+    assert encoded.count() == 5
     stages = FE.vector_stages(manifest)
     from pyspark.ml import Pipeline
     vec = Pipeline(stages=stages).fit(new).transform(new).select(vector_to_array("features").alias("v"))
     assert [r.v[1:] for r in vec.collect()] == [[0, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
 
 
+def test_any_number_of_levels_encodes(spark, tmp_path):
+    rows = spark.range(210_000).selectExpr("id", "concat('m', id) as model", "'gas' as fuel", "1.0 as odometer")
+    levels = replace_table(FE.one_hot_fit(rows, ["model", "fuel"]), str(tmp_path / "levels"), ["source_column"])
+    encoded = FE.encode_rows(rows, levels, ["id"], ["odometer"], ["model", "fuel"])
+    assert encoded.where("active_features = array(concat('model_m', id))").count() == 209_999
+    assert encoded.where("size(active_features) = 0").select("id").collect() == [(0,)]
+
+
 def test_single_level_column_gives_no_indicator(spark):
     fit = spark.createDataFrame([("only", "x"), ("only", "y")], "a string, b string")
     levels = FE.one_hot_fit(fit, ["a", "b"])
