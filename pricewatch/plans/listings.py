@@ -15,7 +15,7 @@ from pricewatch.functions.columns import normalized_text
 from pricewatch.operators import cleaning, profiling
 from pricewatch.session import workspace
 from pricewatch.sources.sinks import replace_table
-from pricewatch.sources.tables import read_table
+from pricewatch.sources.tables import read_table, table_path
 
 BOX_GROUPS = ("paint_color", "manufacturer", "fuel", "transmission", "type")
 
@@ -24,6 +24,10 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vehicle_listings")
 
 
+def table_of_listings(data_dir: str) -> str:
+    return table_path(data_dir, "vehicle_listings")
+
+
 def profiled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listings without link, text, identifier and position columns."""
     return cleaning.drop_columns(raw_listings(spark, data_dir), VEHICLES.link_columns)
