@@ -32,13 +32,14 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each weekly batch for drift as its rows stream in."""
+    """Test each weekly batch for drift as its rows stream in, against the current listings."""
     ws = f"{workspace(spark, data_dir)}/streams/drift"
     clean, _ = models.clean_table(spark, data_dir)
     baseline, manifest = drift.baseline_counts(models.with_split(clean), VEHICLES.numeric_features,
                                                VEHICLES.category_columns)
     query = drift_stream.start_drift_stream(spark, baseline, manifest, _source(data_dir, "listing_batches"),
-                                            f"{ws}/staging", f"{ws}/results", f"{ws}/checkpoint")
+                                            f"{ws}/staging", f"{ws}/results", f"{ws}/checkpoint",
+                                            baseline_id=models.input_state(spark, data_dir))
     run_available(query)
     return drift_stream.read_results(spark, f"{ws}/results")
 

@@ -22,9 +22,13 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark output (a _SUCCESS marker)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed Spark output (a _SUCCESS marker)."""
+    return path_exists(spark, path + "/_SUCCESS")

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from pricewatch.operators import scoring
-from pricewatch.plans import models, streams
+from pricewatch.plans import models, monitoring, streams
 from pricewatch.sources.exports import parse_exports
 from pricewatch.sources.tables import read_table
 from pricewatch.streaming import drift as drift_stream
@@ -96,3 +96,24 @@ def test_registered_streams_read_single_files_and_folders(spark, sf0001, tmp_pat
             streamed = streams.stream_ingest_exports(spark, str(tmp_path / layout))
             assert streamed.count() == batch.count() > 0
         assert streamed.exceptAll(batch.select(streamed.columns)).isEmpty()
+
+
+def test_results_follow_a_new_baseline(spark, sf0001, tmp_path):
+    batches = read_table(spark, sf0001, "listing_batches").where("batch_id <= 3")
+    raw = read_table(spark, sf0001, "vehicle_listings")
+    data_dir = str(tmp_path)
+    _land(batches, data_dir, "listing_batches.parquet")
+    raw.write.parquet(f"{data_dir}/vehicle_listings.parquet")
+
+    def batch_result():
+        found = monitoring.drift_by_batch(spark, data_dir).groupBy("batch_id").agg(F.count_if("drifted"))
+        return sorted(map(tuple, found.collect()))
+
+    def stream_result():
+        return _rows(streams.stream_drift(spark, data_dir).select("batch_id", "n_drifted"))
+
+    first = stream_result()
+    assert first == batch_result()
+    # From here on the listings are much older cars: no new batch arrives, yet the results change.
+    raw.withColumn("year", F.col("year") - 12).write.mode("overwrite").parquet(f"{data_dir}/vehicle_listings.parquet")
+    assert stream_result() == batch_result() != first
