@@ -42,9 +42,13 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str | None = None, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
     """Which rows of ``docs`` stay when each text is kept once, over this and all earlier batches.
 
+    Name the ``batch`` to be able to run it again, such as after a failure to store its
+    result: texts that the index holds from the same batch count as new, so the result is the same.
+
     Texts are equal when they are identical; null counts as empty. If an
     earlier batch holds the text, none of its rows stays and ``keep_id`` names
     the earlier row. Else the row with the largest id stays (null ids sort
@@ -53,16 +57,15 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     Returns one row per input row: id, keep_id, group_size (rows of this batch
     with the text), kept, text_sha256. An empty batch gives no rows.
     """
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     digests = stored(docs.select(
         F.col(id_col).cast("long").alias("id"),
         F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     index.add_new(groups, batch)
-    # The index is read as plain files here: with both sides shuffled, Spark can
-    # split the partition of a text that makes up much of the batch.
-    held = index.spark.read.schema(index.entries().schema).parquet(index.path)
-    keepers = groups.drop("keep_id").join(held, "digest")
+    # The index meets one row per text, bucket by bucket, and is not shuffled. The result is stored, so
+    # that Spark can split the partition of a text that makes up much of the batch in the next join.
+    keepers = stored(groups.drop("keep_id").join(index.entries().hint("merge"), "digest"), "kept-digests")
     # Rows that repeat text and id are told apart by their number.
     rows = digests.groupBy("digest", "id").agg(F.count(F.lit(1)).alias("n"))
     return (rows.join(keepers, "digest")

@@ -6,7 +6,7 @@ import random
 from pricewatch.llm.decontamination import PERCENT, SEEDS, SHORT_SEEDS, SPAN, WINDOW, find_overlaps
 from pricewatch.llm.language import identify, train
 from pricewatch.llm.main_text import PLAIN_WEIGHTS, extract, extract_main_text
-from pricewatch.llm.surrogates import replace_entities
+from pricewatch.llm.surrogates import GIVEN, replace_entities
 
 PROSE = "The river rose in the night and the town woke to water in the lower streets."
 STORY = f"<h1>Flood</h1><p>{PROSE}</p><p>{PROSE}  &amp;\n more</p><ul><li>Pump the cellars</li></ul><p>Short end.</p>"
@@ -106,6 +106,33 @@ def test_surrogates_of_names_hold_throughout_a_text(spark):
     assert found[1].endswith(f" came. Then {surname} left, and {surname}'s dog too.") and found[4] == rows[3][1]
 
 
+def test_every_listed_name_changes_and_none_twice_alike(spark):
+    listed = [n for names in GIVEN.values() for n in names]
+    rows = [(i, f"{n} Zabelmann", i, i) for i, n in enumerate(listed)] + [(len(listed), "ANNA ZABELMANN", 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long, new long")
+    found = replace_entities(docs, "key")
+    assert found.columns == ["doc_id", "row", "new", "text", "n_entities"]
+    changed = {r["doc_id"]: r["text"].split() for r in found.collect()}
+    given = [changed[i][0] for i in range(len(listed))]
+    assert len(set(given)) == len(listed) and not any(a == b for a, b in zip(given, listed))
+    assert len({changed[i][1] for i in range(len(listed))}) == 1 and "Zabelmann" not in changed[0]
+    assert changed[len(listed)] == [w.upper() for w in changed[listed.index("Anna")]]
+
+
+def test_many_surnames_stay_apart(spark):
+    syllables = ["ba", "ce", "di", "fo", "gu", "ly", "mer", "nat", "os", "pir"]
+    rows = [(i, f"Mr {a.capitalize()}{b}{c} x") for i, (a, b, c) in enumerate(itertools.product(syllables, repeat=3))]
+    found = [r["text"] for r in replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()]
+    assert len(set(found)) == 1000 and not {t for _, t in rows} & set(found)
+
+
+def test_places_and_book_numbers_are_no_persons(spark):
+    texts = ["Jackson, Mississippi", "Austin Texas", "Jordan River", "Virginia Beach", "ISBN 978-3-16-148410-0", "\ufdd0odd\ufdd1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in replace_entities(docs, "key").orderBy("doc_id").collect()] == [*texts[:5], "odd"]
+    assert replace_entities(docs.limit(0), "key").count() == 0
+
+
 def test_seeds_hit_whatever_two_words_are_replaced():
     for gone in itertools.combinations(range(WINDOW), 2):
         assert any(not {at + x for x in seed} & set(gone) for seed in SEEDS for at in range(WINDOW - SPAN + 1))

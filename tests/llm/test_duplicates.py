@@ -117,3 +117,15 @@ def test_common_lines_go_from_every_document(spark):
     assert found[None]["n_dropped"] == 0  # a no-break space is no white space here
     assert found[3]["text_sha256"] == hashlib.sha256(b"own 3\n").hexdigest()
     assert drop_common_lines(frame(spark, [])).count() == 0
+
+
+def test_a_named_batch_can_run_again(spark):
+    index = DigestIndex(spark, new_folder(spark, "digest-index"), buckets=4)
+    first = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
+    second = spark.createDataFrame([(4, "a"), (5, "c")], "doc_id long, text string")
+
+    def kept(docs, batch):
+        return sorted(r["doc_id"] for r in deduplicate(docs, index, batch).where("kept").collect())
+
+    assert kept(first, "monday") == kept(first, "monday") == [2, 3]
+    assert kept(second, "tuesday") == kept(second, "tuesday") == [5] and kept(first, "monday") == [2, 3]
