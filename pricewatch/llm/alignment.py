@@ -15,6 +15,7 @@ import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pricewatch.llm.frames import stored
 from pricewatch.llm.pieces import Growing, PieceEncoder, cut_pieces, runs
 
 #: Characters of text that are aligned together, and at most in one block.
-CHARS, BLOCK_CHARS = 1 << 20, 1 << 23
+CHARS, BLOCK_CHARS = 1 << 20, 1 << 21
 #: Pieces and their parts that one Python worker remembers; then it starts anew.
 REMEMBERED, PARTS = 500_000, 150_000
 BLOCK = pa.schema([
@@ -49,9 +50,12 @@ def shared_cuts(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
     cuts, open_parts = [], [(0, len(ends_a), 0, len(ends_b))]
     while open_parts:
         from_a, to_a, from_b, to_b = open_parts.pop()
+        if to_a - from_a == 1 or to_b - from_b == 1:
+            cuts.append((to_a, to_b))
+            continue
         # The last ends of a part are a shared cut already; look for another, from the middle outwards.
         middle = (from_a + to_a - 1) // 2
-        for distance in range(to_a - from_a if to_b - from_b > 1 else 0):
+        for distance in range(to_a - from_a):
             at = middle + (distance + 1) // 2 * (1 if distance % 2 else -1)
             if from_a <= at < to_a - 1:
                 other = bisect_left(ends_b, ends_a[at], from_b, to_b)
@@ -94,7 +98,9 @@ class Aligner:
             self._bytes_a[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
         self._bytes_b = [bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
                          else self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(self._b.get_piece_size())]
-        self._names = [str(i) for i in range(max(len(self._bytes_a), len(self._bytes_b)))]
+        # Each id as text, before another of its side, at the end of a's side of a group, and at the group's end.
+        ids = range(max(len(self._bytes_a), len(self._bytes_b)))
+        self._names = {end: np.array([f"{i}{end}" for i in ids], object) for end in ",|;"}
         self._sizes_a, self._sizes_b = (np.array([len(t) for t in tokens]) for tokens in (self._bytes_a, self._bytes_b))
         self.forget()
 
@@ -118,44 +124,49 @@ class Aligner:
         n = ends[pieces + 1] - ends[pieces]
         return self._pairs.all()[runs(ends[pieces], n)], n
 
+    def _changed(self, piece: str, a: np.ndarray, b: list[int]) -> bool:
+        return any(b"".join(map(tokens.__getitem__, ids)) != piece.encode()
+                   for tokens, ids in ((self._bytes_a, a.tolist()), (self._bytes_b, b)))
+
+    def _spelled(self, a: np.ndarray, b: np.ndarray, cuts: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The groups as text, for pieces that end after so many tokens of both sides."""
+        last_a, last_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+        last_a[cuts[:, 0] - 1] = last_b[cuts[:, 1] - 1] = True
+        # A group's tokens follow those of all groups before it, a's side first.
+        sizes = np.diff(cuts, axis=0, prepend=[[0, 0]])
+        order = np.empty(len(a) + len(b), object)
+        order[np.arange(len(a)) + np.repeat(cuts[:, 1] - sizes[:, 1], sizes[:, 0])] = np.where(
+            last_a, self._names["|"][a], self._names[","][a])
+        order[np.arange(len(b)) + np.repeat(cuts[:, 0], sizes[:, 1])] = np.where(last_b, self._names[";"][b], self._names[","][b])
+        tokens, places = order.tolist(), ends.tolist()
+        return ["".join(tokens[x:y]) for x, y in zip([0, *places], places)]
+
     def learn(self, pieces: list[str]) -> None:
         """Align pieces that begin with a space, or are empty."""
         found_b = self._b.encode([p[1:] for p in pieces], num_threads=1)
-        ids_a, cuts_a = self._a.encode_joined(pieces)
-        alike = [], [], []  # What both tokenizers give back unchanged: the pieces, and their ids.
+        a, cuts_a = self._a.encode_joined(pieces)
+        lengths_a, lengths_b = np.diff(cuts_a), np.array([len(b) for b in found_b], np.int64)
+        b = np.fromiter(chain.from_iterable(found_b), np.int64, lengths_b.sum())
+        a = a.astype(np.int64)
         figures = np.zeros((len(pieces), 5), np.int64)
-        for i, (piece, b, from_a, to_a) in enumerate(zip(pieces, found_b, cuts_a.tolist(), cuts_a[1:].tolist())):
-            whole = piece.encode()
-            if not piece:
-                continue
-            if (b"".join(map(self._bytes_b.__getitem__, b)) != whole
-                    or b"".join(map(self._bytes_a.__getitem__, ids_a[from_a:to_a].tolist())) != whole):
-                figures[i, 4] = 1
-            else:
-                alike[0].append(i)
-                alike[1].append(ids_a[from_a:to_a])
-                alike[2].append(b)
+        whole = "".join(pieces).encode()
+        if any(b"".join(map(tokens.__getitem__, ids.tolist())) != whole for tokens, ids in ((self._bytes_a, a), (self._bytes_b, b))):
+            # A tokenizer changed some piece: those have no tokens here, and mark their documents.
+            figures[:, 4] = [self._changed(p, x, y) for p, x, y in zip(pieces, np.split(a, cuts_a[1:-1]), found_b)]
+            same = figures[:, 4] == 0
+            a, b = a[np.repeat(same, lengths_a)], b[np.repeat(same, lengths_b)]
+            lengths_a, lengths_b = lengths_a * same, lengths_b * same
         texts, n_links = [""] * len(pieces), np.zeros(len(pieces), np.int64)
-        if alike[0]:
-            at = np.array(alike[0])
-            lengths_a, lengths_b = (np.array([len(x) for x in ids]) for ids in alike[1:])
-            a, b = np.concatenate(alike[1]).astype(np.int64), np.concatenate(alike[2]).astype(np.int64)
+        if len(a):
+            to_a, to_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
             ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
             # The end of every piece is a shared cut, so all of them are aligned as one text.
-            cuts = shared_cuts(ends_a.tolist(), ends_b.tolist())
-            names, spelled, from_a, from_b = self._names, [], 0, 0
-            list_a, list_b = a.tolist(), b.tolist()
-            for to_a, to_b in cuts:
-                spelled.append(",".join([names[i] for i in list_a[from_a:to_a]]) + "|"
-                               + ",".join([names[i] for i in list_b[from_b:to_b]]) + ";")
-                from_a, from_b = to_a, to_b
-            last_groups = np.searchsorted([c[0] for c in cuts], np.cumsum(lengths_a)) + 1
-            first_groups = np.concatenate(([0], last_groups[:-1]))
-            for i, first, last in zip(alike[0], first_groups.tolist(), last_groups.tolist()):
-                texts[i] = "".join(spelled[first:last])
+            cuts = np.array(shared_cuts(ends_a.tolist(), ends_b.tolist()))
+            texts = self._spelled(a, b, cuts, to_a + to_b)
+            groups = np.searchsorted(cuts[:, 0], to_a, "right")
             link_a, link_b = overlaps(ends_a, ends_b)
-            n_links[at] = np.bincount(np.searchsorted(np.cumsum(lengths_a), link_a, "right"), minlength=len(at))
-            figures[at, :4] = np.stack((lengths_a, lengths_b, last_groups - first_groups, n_links[at]), 1)
+            n_links = np.bincount(np.searchsorted(to_a, link_a, "right"), minlength=len(pieces))
+            figures[:, :4] = np.stack((lengths_a, lengths_b, np.diff(groups, prepend=0), n_links), 1)
             self._pairs.append((a[link_a] << 32) | b[link_b])
         self._ends.append(self._ends.all()[-1] + np.cumsum(n_links))
         self._figures.append(figures.ravel())
