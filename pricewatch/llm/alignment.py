@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from pricewatch.llm.pieces import Growing, PieceEncoder, cut_pieces, runs
 #: Characters of text that are aligned together, and at most in one block.
 CHARS, BLOCK_CHARS = 1 << 20, 1 << 21
 #: Pieces and their parts that one Python worker remembers; then it starts anew.
-REMEMBERED, PARTS = 500_000, 150_000
+REMEMBERED, PARTS = 320_000, 100_000
 BLOCK = pa.schema([
     ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_a", pa.list_(pa.int64())), ("n_b", pa.list_(pa.int64())),
     ("n_groups", pa.list_(pa.int64())), ("n_links", pa.list_(pa.int64())), ("digests", pa.list_(pa.string())),
@@ -223,11 +224,13 @@ def _aligned(tokenizer_json: str, model: bytes):
         aligner, number = _aligner(tokenizer_json, model), TaskContext.get().partitionId() << 32
         block = None
         for batch in batches:
-            doc_ids, texts, at = batch["id"].to_pylist(), [t or "" for t in batch["text"].to_pylist()], 0
-            while at < len(texts):
-                until, chars = at, 0
-                while until < len(texts) and chars < CHARS:
-                    chars, until = chars + len(texts[until]), until + 1
+            # Texts leave Arrow's memory in runs of about CHARS bytes.
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+            cuts = [0, *(np.flatnonzero(np.diff(sizes // CHARS)) + 1).tolist(), batch.num_rows]
+            for at, until in zip(cuts, cuts[1:]):
+                rows = batch.slice(at, until - at)
+                if not rows.num_rows:
+                    continue
                 if block and (aligner.full or block.chars > BLOCK_CHARS):
                     yield block.row(number)
                     number, block = number + 1, None
@@ -235,8 +238,8 @@ def _aligned(tokenizer_json: str, model: bytes):
                     if aligner.full:
                         aligner.forget()
                     block = Block(aligner)
-                block.add(doc_ids[at:until], texts[at:until])
-                at = until
+                block.add(rows["id"].to_pylist(), [t or "" for t in rows["text"].to_pylist()])
+                pa.default_memory_pool().release_unused()
         if block:
             yield block.row(number)
     return align
