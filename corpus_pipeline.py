@@ -18,8 +18,6 @@ from pricewatch.llm.near_dedup import near_duplicates
 from pricewatch.llm.token_store import read_index, write_tokens
 
 
-#: A document whose likeliest language has a smaller share than this is in none of them.
-LEAST_SHARE = 0.5
 #: A benchmark item of fewer words than PHRASE that more than COMMON of the documents hold is an everyday phrase.
 PHRASE, COMMON = 8, 0.01
 
@@ -40,17 +38,17 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no known language, and fill in the language where it is missing.
+    """Drop documents without a language, and fill in the language where it is missing.
 
-    Rejected are texts that are null or have no letter, and those whose likeliest language has a share
-    below LEAST_SHARE. The languages are learned from the documents that name theirs; if none does,
-    there is nothing to judge by and all documents stay.
+    Rejected are texts that are null or have no letter. A low score alone rejects nothing, since clean
+    texts of rare words have one, too. The languages are learned from the documents that name theirs;
+    if none does, there is nothing to judge by and all documents stay.
     """
     model = train(docs)
     if not model.languages:
         return docs
     found = stored(identify(_keyed(docs), model), "languages")
-    kept = _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_SHARE)))
+    kept = _without(docs, found.where("lang_pred = 'und'"))
     unnamed = kept.where(kept["lang"].isNull())
     predicted = found.groupBy(F.col("doc_id").alias("key")).agg(F.first("lang_pred").alias("predicted"))
     named = unnamed.join(predicted, row_key(unnamed) == predicted["key"]).select(
