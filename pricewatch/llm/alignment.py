@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,15 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(np.arange(len(ends_a)), n), runs(first, n)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Small unsigned numbers as compressed bytes: all lowest bytes first, since most others are alike."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _byte_values() -> dict[str, int]:
     """The byte behind each character of a byte-level vocabulary: printable ones stand for themselves."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -106,6 +116,7 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
+        self._a.forget()
         self.known: dict[str, int] = {}
         #: Per piece: its groups as text, and (tokens a, tokens b, groups, links, 1 if the bytes differ).
         self.groups: list[str] = []
@@ -213,8 +224,8 @@ class Block:
         pairs, places = np.unique(links, return_inverse=True)
         counts = np.bincount(places, np.repeat(n, per_piece), len(pairs)).astype(np.int64)
         figures = np.concatenate(self.figures).T
-        values = (number, self.doc_ids, *figures, self.digests, self.ends[1:], pieces.astype("<u4").tobytes(),
-                  np.cumsum(per_piece), places.astype("<u4").tobytes(), pairs, counts)
+        values = (number, self.doc_ids, *figures, self.digests, self.ends[1:], packed(pieces),
+                  np.cumsum(per_piece), packed(places), pairs, counts)
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, BLOCK)], schema=BLOCK)
 
 
@@ -242,6 +253,11 @@ def _aligned(tokenizer_json: str, model: bytes):
                 pa.default_memory_pool().release_unused()
         if block:
             yield block.row(number)
+            block = None
+        # An idle worker keeps its memory while later stages run, so one that is half full starts anew.
+        if len(aligner.known) > REMEMBERED // 2:
+            aligner.forget()
+            pa.default_memory_pool().release_unused()
     return align
 
 
@@ -257,9 +273,9 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 of_pair = np.zeros((len(answers), 2), np.int64)
                 of_pair[answers.field("place").to_numpy()] = np.stack(
                     (answers.field("best").to_numpy(zero_copy_only=False), answers.field("total").to_numpy()), 1)
-                links = np.concatenate(([[0, 0]], np.cumsum(of_pair[np.frombuffer(block["links"].as_py(), "<u4")], 0)))
+                links = np.concatenate(([[0, 0]], np.cumsum(of_pair[unpacked(block["links"].as_py())], 0)))
                 of_piece = np.diff(links[np.concatenate(([0], block["piece_ends"].values.to_numpy()))], axis=0)
-                pieces = np.concatenate(([[0, 0]], np.cumsum(of_piece[np.frombuffer(block["pieces"].as_py(), "<u4")], 0)))
+                pieces = np.concatenate(([[0, 0]], np.cumsum(of_piece[unpacked(block["pieces"].as_py())], 0)))
                 totals = np.diff(pieces[np.concatenate(([0], ends))], axis=0)
             yield pa.RecordBatch.from_arrays(
                 [doc_ids, *(block[c].values for c in ("n_a", "n_b", "n_groups", "n_links")),

@@ -87,9 +87,9 @@ class PieceEncoder:
         # Tokens that begin with a space or a line break, as a byte-level vocabulary writes them.
         self._begins = np.zeros(max(self.vocabulary.values()) + 1, bool)
         self._begins[[i for token, i in self.vocabulary.items() if token[0] in "ĠĊ"]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._starts = Growing(ID), Growing(np.int64)
         self._starts.append(np.zeros(1, np.int64))
@@ -137,7 +137,7 @@ class PieceEncoder:
     def encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has ids[offsets[i]:offsets[i + 1]]."""
         if len(self._known) > self._remembered:
-            self._forget()
+            self.forget()
         if not texts:
             return np.empty(0, ID), np.zeros(1, np.int64)
         pieces, codes, cuts = cut_pieces(texts)
