@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricewatch.llm.frames import stored
 from pricewatch.llm.word_hashes import Runs, edges
@@ -22,6 +23,8 @@ from pricewatch.llm.word_hashes import Runs, edges
 GRAMS = (5, 4, 3, 2, 1)
 #: Characters handled at a time.
 CHUNK = 1 << 18
+#: A count that no word reaches.
+NEVER = (1 << 63) - 1
 
 _letters = None
 
@@ -117,13 +120,27 @@ class LanguageModel:
         return total, counts
 
 
-def train(labelled: DataFrame, docs_per_language: int = 4000, entries: int = 100_000,
+def _least_counts(counted: DataFrame, languages: list[str], entries: int) -> dict[tuple[int, int], int]:
+    """By length and language: the count from which on at most ``entries`` words or n-grams are as frequent.
+
+    Only one row for each different count takes part in the running sum.
+    """
+    same = (counted.select("length", F.posexplode(F.array(*(F.col(f"`{x}`") for x in languages))).alias("lang", "n"))
+            .where("n > 0").groupBy("length", "lang", "n").agg(F.count("*").alias("keys")))
+    down = Window.partitionBy("length", "lang").orderBy(F.desc("n"))
+    within = same.withColumn("keys", F.sum("keys").over(down)).where(F.col("keys") <= entries)
+    return {(r["length"], r["lang"]): r["n"] for r in within.groupBy("length", "lang").agg(F.min("n").alias("n")).collect()}
+
+
+def train(labelled: DataFrame, docs_per_language: int = 4000, entries: int | None = 50_000,
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from the whole texts of about ``docs_per_language`` documents of each language.
 
     They are chosen by a hash of their ids; a language with fewer documents
-    gives all. Of the words, and of the n-grams of each length, the model keeps
-    the ``entries`` most frequent, so its size does not depend on the corpus.
+    gives all. Of its words, and of its n-grams of each length, every language
+    keeps the most frequent, ``entries`` at most; those that tie for the last places all go.
+    So the model's size does not depend on the corpus, and no language crowds
+    out another. With ``entries=None`` it keeps all of them.
     Rows without a language or text teach nothing.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -145,11 +162,14 @@ def train(labelled: DataFrame, docs_per_language: int = 4000, entries: int = 100
 
     counted = stored(chosen.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
                .mapInPandas(count, "lang string, length int, key long, n long")
-               .groupBy("length", "key").pivot("lang", languages).agg(F.sum("n")).na.fill(0)
-               .withColumn("n", sum((F.col(f"`{x}`") for x in languages), F.lit(0))), "word-counts")
+               .groupBy("length", "key").pivot("lang", languages).agg(F.sum("n")).na.fill(0), "word-counts")
+    least = {} if entries is None else _least_counts(counted, languages, entries)
     tables = {}
     for n in (0, *GRAMS):
-        rows = counted.where(F.col("length") == n).orderBy(F.desc("n"), "key").limit(entries).toPandas()
+        frequent = F.lit(False)
+        for k, lang in enumerate(languages):
+            frequent |= F.col(f"`{lang}`") >= (1 if entries is None else least.get((n, k), NEVER))
+        rows = counted.where((F.col("length") == n) & frequent).toPandas()
         keys, counts = rows["key"].to_numpy(np.int64).view(np.uint64), rows[languages].to_numpy(np.float64)
         order = np.argsort(keys)
         # One is added to each count, so that no word rules a language out.

@@ -77,6 +77,17 @@ def test_language_of_unseen_texts_and_words(spark):
     assert identify(spark.createDataFrame(texts, "doc_id long, text string"), untaught).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_language_of_few_words_is_not_crowded_out(spark):
+    rng = random.Random(8)
+    many = ["".join(rng.choices("abcdefghijklm", k=7)) for _ in range(400)]
+    rows = [(i, " ".join(many), "wordy") for i in range(30)] + [(100 + i, "nopq rstu vwxy", "short") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([(1, "rstu nopq"), (2, many[0]), (3, "vwxyz")], "doc_id long, text string")
+    for entries in (100, 500, None):
+        found = {r["doc_id"]: r["lang_pred"] for r in identify(texts, train(docs, entries=entries)).collect()}
+        assert found == {1: "short", 2: "wordy", 3: "short"}, entries
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark):
     # The addresses, numbers and names are made up for the test.
     rows = [(1, "Call +1 (555) 010-7788 or mail jo.doe@corp.example, says Anna Miller."), (2, "JO.DOE@corp.example again, Anna Miller"),
