@@ -117,6 +117,18 @@ def collapse_rare(df: DataFrame, column: str = VEHICLES.model_column,
     return joined.withColumn(column, F.coalesce(F.col("_frequent"), F.lit(other))).drop("_frequent")
 
 
+def modelling_rows(df: DataFrame, preset: ListingPreset = VEHICLES) -> DataFrame:
+    """Rows within the accepted ranges, with the age for the year and missing categories filled.
+
+    Each row is judged on its own; the model name stays as it is.
+    """
+    df = filter_price(df, preset)
+    df = filter_odometer(df, preset)
+    df = filter_year(df, preset)
+    df = derive_age(df, preset)
+    return fill_unknown(df, preset.filled_categories, preset.missing_value)
+
+
 def clean_listings(raw: DataFrame, preset: ListingPreset = VEHICLES, carry: Iterable[str] = ()) -> DataFrame:
     """The whole cleaning recipe: raw listings to the clean modelling table.
 
@@ -132,11 +144,7 @@ def clean_listings(raw: DataFrame, preset: ListingPreset = VEHICLES, carry: Iter
     df = raw.select(*needed)
     df = normalize_text(df, preset.model_column)
     df = collapse_rare(df, preset.model_column, preset.rare_threshold, preset.rare_value)
-    df = filter_price(df, preset)
-    df = filter_odometer(df, preset)
-    df = filter_year(df, preset)
-    df = derive_age(df, preset)
-    df = fill_unknown(df, preset.filled_categories, preset.missing_value)
+    df = modelling_rows(df, preset)
     return df.select(*[F.col(c) for c in (*preset.clean_columns, *carry)])
 
 
