@@ -48,7 +48,8 @@ def take_in(rows: DataFrame, folder: str, arrival: int, preset: ListingPreset =
     counts = raw.where(name.isNotNull()).groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
     waiting = cleaning.modelling_rows(raw, preset).select(*preset.clean_columns)
     if arrival > 0:
-        counts = counts.unionByName(spark.read.schema(COUNTS_DDL).parquet(f"{folder}/counts/{before}").where("name is not null").select("name", "n"))
+        earlier = spark.read.schema(COUNTS_DDL).parquet(f"{folder}/counts/{before}").where("name is not null")
+        counts = counts.unionByName(earlier.select("name", "n"))
         waiting = waiting.unionByName(spark.read.schema(_row_schema(preset)).parquet(f"{folder}/open/{before}"))
     counts = counts.groupBy("name").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= preset.rare_threshold).select(F.col("name").alias("_frequent"))
