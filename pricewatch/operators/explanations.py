@@ -9,33 +9,35 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.config import VEHICLES, ListingPreset
+from pricewatch.operators.forest import whole_tree
+from pricewatch.operators.training import PriceModel, with_codes
 from pricewatch.session import cut_lineage
 
 
-def forest_nodes(spark: SparkSession, version: str) -> DataFrame:
-    """The nodes of a stored forest: tree, node, value, left, right and the raw feature that the node tests.
+def forest_nodes(model: PriceModel) -> DataFrame:
+    """The nodes of a forest: tree, node, value, left, right and the raw feature that the node tests.
 
-    Nodes are numbered from the root, left before right; a leaf has the children -1 and no feature.
+    Nodes are numbered from the root; a leaf has the children -1 and no feature.
     """
-    n = F.col("nodeData")
-    nodes = spark.read.parquet(f"{version}/pipeline/stages/*RandomForestRegressor*/data").select(
-        F.col("treeID").alias("tree"), n["id"].alias("node"), n["prediction"].alias("value"), n["leftChild"].alias("left"),
-        n["rightChild"].alias("right"), (n["split"]["featureIndex"] + 1).alias("position"))
-    manifest = spark.read.parquet(f"{version}/manifest").select("position", F.col("source_column").alias("feature"))
-    return nodes.join(manifest, "position", "left").drop("position")
+    names = np.array([*model.manifest.numeric, *model.manifest.categories, None], dtype=object)
+
+    def unfold(parts: pd.DataFrame) -> pd.DataFrame:
+        tree = whole_tree(parts)
+        return tree.assign(tree=parts["tree"].iloc[0], node=np.arange(len(tree)), feature=names[tree["feature"]])[
+            ["tree", "node", "value", "left", "right", "feature"]]
+
+    return model.trees.groupBy("tree").applyInPandas(unfold, "tree int, node int, value double, left int, right int, feature string")
 
 
 def leaf_moves(nodes: DataFrame, preset: ListingPreset = VEHICLES) -> DataFrame:
     """(tree, leaf, a column per feature): what each feature adds on the way to a leaf.
 
-    Leaves are numbered from the left, as the forest itself numbers them. A task holds
-    one tree, which every scoring task holds with all the others.
+    Leaves are numbered in the order of the nodes, as scoring numbers them. A task holds
+    one tree, as in scoring.
     """
     names = list(preset.feature_columns)
 
@@ -62,7 +64,7 @@ def leaf_moves(nodes: DataFrame, preset: ListingPreset = VEHICLES) -> DataFrame:
     return nodes.groupBy("tree").applyInPandas(walk, "tree int, leaf int, " + ", ".join(f"`{c}` double" for c in names))
 
 
-def explain(rows: DataFrame, model: PipelineModel, nodes: DataFrame, preset: ListingPreset = VEHICLES) -> DataFrame:
+def explain(rows: DataFrame, model: PriceModel, preset: ListingPreset = VEHICLES) -> DataFrame:
     """``rows`` with ``base``, what each feature adds to it, and ``prediction``; the raw features are replaced.
 
     ``base`` is the mean price that the trees start from. Rows with equal features
@@ -71,12 +73,13 @@ def explain(rows: DataFrame, model: PipelineModel, nodes: DataFrame, preset: Lis
     names = list(preset.feature_columns)
     others = [c for c in rows.columns if c not in names]
     rows = cut_lineage(rows)
-    distinct = cut_lineage(rows.select(names).distinct().withColumn("_row", F.monotonically_increasing_id()))
-    forest = model.stages[-1].copy().setLeafCol("_leaves")
-    reached = PipelineModel([*model.stages[:-1], forest]).transform(distinct).select(
-        "_row", "prediction", F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
+    distinct = cut_lineage(with_codes(rows.select(names).distinct(), model.manifest, model.edges)
+                           .withColumn("_row", F.monotonically_increasing_id()))
+    nodes = forest_nodes(model)
+    reached = distinct.select("_row", "codes").join(model.scored(distinct, leaves=True), "codes").select(
+        "_row", "prediction", F.posexplode("leaves").alias("tree", "leaf"))
     base = nodes.where("node = 0").agg(F.avg("value")).first()[0]
-    moves = (reached.withColumn("leaf", F.col("leaf").cast("int")).join(leaf_moves(nodes, preset), ["tree", "leaf"])
+    moves = (reached.join(leaf_moves(nodes, preset), ["tree", "leaf"])
              .groupBy("_row").agg(F.first("prediction").alias("prediction"), *(F.avg(c).alias(f"_{c}") for c in names)))
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"d.{c}")) for c in names]
     explained = distinct.join(moves, "_row").alias("d")

@@ -9,15 +9,15 @@ checkpoint records which input has been consumed.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch.operators import scoring
+from pricewatch.operators.training import PriceModel
 from pricewatch.sources.tables import SCHEMAS
 from pricewatch.streaming.sources import parquet_stream, run_available
 
 
-def start_request_scoring(spark: SparkSession, model: PipelineModel, source: str, sink: str,
+def start_request_scoring(spark: SparkSession, model: PriceModel, source: str, sink: str,
                           quarantine: str, checkpoint: str, glob: str | None = None,
                           available_now: bool = True, max_files: int | None = None):
     """Start the stream; returns the StreamingQuery."""
@@ -37,7 +37,7 @@ def read_scores(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("request_id", "received_at", "client", "predicted_price")
 
 
-def score_stream_to_end(spark: SparkSession, model: PipelineModel, source: str, sink: str,
+def score_stream_to_end(spark: SparkSession, model: PriceModel, source: str, sink: str,
                         quarantine: str, checkpoint: str, glob: str | None = None) -> DataFrame:
     run_available(start_request_scoring(spark, model, source, sink, quarantine, checkpoint, glob))
     return read_scores(spark, sink)
