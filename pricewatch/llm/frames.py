@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricewatch.session import shared_folder
 
+#: Bytes of text that a task takes out of Arrow's memory together.
+RUN_BYTES = 1 << 22
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -60,3 +66,18 @@ def part_offsets(placed: DataFrame, within: Sequence[str] = (), **totals: Column
     earlier = Window.partitionBy(*within).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return sums.select("part", *within, *(
         F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in totals))
+
+
+def text_runs(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in runs with about ``RUN_BYTES`` of text in ``columns``; a longer text is a run of its own.
+
+    A batch can hold many long texts. Worked on run by run, only a few of them are Python strings at a time.
+    """
+    for batch in batches:
+        sizes = np.cumsum(sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                              for c in columns))
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // RUN_BYTES)) + 1).tolist(), batch.num_rows]
+        for at, until in zip(cuts, cuts[1:]):
+            if until > at:
+                yield batch.slice(at, until - at)
+                pa.default_memory_pool().release_unused()

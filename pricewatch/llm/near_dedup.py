@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.llm.components import components
-from pricewatch.llm.frames import stored
+from pricewatch.llm.frames import stored, text_runs
 from pricewatch.llm.word_hashes import mixed, word_hashes
 
 #: Bands in each of the two collections, and minhashes in a band. Texts at similarity 0.8 share a key
@@ -28,6 +28,11 @@ SKETCH_BITS = 2048
 #: Shingles handled at a time when minhashes are taken.
 _BLOCK = 1 << 14
 
+_LONGS = pa.list_(pa.int64())
+_SIGNATURE = pa.schema({"id": pa.int64(), "n_shingles": pa.int64(), "set_digest": pa.int64(),
+                        "left": _LONGS, "right": _LONGS, "sketch": _LONGS})
+_COMPARED = pa.schema({"a": pa.int64(), "b": pa.int64(), "distance": pa.float64(), "linked": pa.bool_()})
+
 _seeds = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 
 
@@ -66,21 +71,21 @@ def _parities(hashes: np.ndarray) -> np.ndarray:
 
 def _signatures(docs: DataFrame, length: int) -> DataFrame:
     """Per document: size of its shingle set, a digest of the set, its bands and its sketch (null for an empty set)."""
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_runs(batches, "text"):
             rows = []
-            for _, words in word_hashes(batch["text"]):
+            for _, words in word_hashes(batch["text"].to_pylist()):
                 sets = shingles(words, length)
                 bands = _bands(sets) if len(sets) else None
                 digest = mixed(sets * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64)
                 rows.append((len(sets), int(digest.view(np.int64)),
                              None if bands is None else bands[:BANDS], None if bands is None else bands[BANDS:],
                              None if bands is None else _parities(sets)))
-            yield pd.DataFrame({"id": batch["id"], **dict(zip(
-                ("n_shingles", "set_digest", "left", "right", "sketch"), zip(*rows)))})
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], *(pa.array(values, f.type) for values, f in zip(zip(*rows), list(_SIGNATURE)[1:]))], schema=_SIGNATURE)
 
-    return docs.mapInPandas(sign, "id long, n_shingles long, set_digest long, left array<long>, right array<long>, "
-                                  "sketch array<long>")
+    return docs.mapInArrow(sign, "id long, n_shingles long, set_digest long, left array<long>, right array<long>, "
+                                 "sketch array<long>")
 
 
 def _least_difference(x: str, y: str) -> Column:
@@ -100,21 +105,20 @@ def _first_shared_key(x: str, y: str) -> Column:
 
 def _linked(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Exact similarity of the texts of each pair (a, b): columns a, b, distance, linked."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = list(dict.fromkeys([*batch["text_a"], *batch["text_b"]]))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_runs(batches, "text_a", "text_b"):
+            pairs = list(zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()))
+            texts = list(dict.fromkeys(text for pair in pairs for text in pair))
             sets = {texts[i]: shingles(words, length) for i, words in word_hashes(texts)}
-            common = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                               for a, b in zip(batch["text_a"], batch["text_b"])], np.int64)
-            union = np.array([len(sets[a]) + len(sets[b])
-                              for a, b in zip(batch["text_a"], batch["text_b"])], np.int64) - common
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "distance": 1 - common / union,
-                                "linked": 100 * common >= percent * union})
+            common = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs], np.int64)
+            union = np.array([len(sets[a]) + len(sets[b]) for a, b in pairs], np.int64) - common
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], pa.array(1 - common / union, from_pandas=True), pa.array(100 * common >= percent * union)], schema=_COMPARED)
 
     texts = docs.select("id", "text")
     return (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
-            .mapInPandas(compare, "a long, b long, distance double, linked boolean"))
+            .mapInArrow(compare, "a long, b long, distance double, linked boolean"))
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,

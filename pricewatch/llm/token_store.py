@@ -19,20 +19,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.frames import part_offsets
+from pricewatch.llm.frames import part_offsets, text_runs
 from pricewatch.llm.pieces import ID, piece_encoder
 
-#: Characters of text that are encoded together.
-CHARS = 1 << 22
 #: A block is closed at this many bytes of payload.
 BLOCK_BYTES = 1 << 20
 BLOCKS = ("part int, block int, dictionary string, first_id long, last_id long, "
           "doc_ids array<long>, n_tokens array<long>, offsets array<long>, payload binary")
+_LONGS = pa.list_(pa.int64())
+_BLOCK = pa.schema({"part": pa.int32(), "block": pa.int32(), "dictionary": pa.string(), "first_id": pa.int64(), "last_id": pa.int64(),
+                    "doc_ids": _LONGS, "n_tokens": _LONGS, "offsets": _LONGS, "payload": pa.binary()})
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, samples: int = 2000, max_chars: int = 4000,
@@ -59,40 +61,36 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
         f"{folder}/dictionary")
     end = np.array([end_id], ID).tobytes()
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         encoder, part, block = piece_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
 
-        def closed() -> pd.DataFrame:
+        def closed() -> pa.RecordBatch:
             offsets = np.concatenate(([0], np.cumsum([len(f) for f in frames])))
-            return pd.DataFrame([(part, block, name, ids[0], ids[-1], ids, counts, offsets, b"".join(frames))],
-                                columns=["part", "block", "dictionary", "first_id", "last_id",
-                                         "doc_ids", "n_tokens", "offsets", "payload"])
-
-        for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            doc_ids = batch["id"].astype("object").where(batch["id"].notna(), None).tolist()
-            # Texts are encoded together until they have CHARS characters.
-            cuts = np.flatnonzero(np.diff(np.cumsum([len(t) for t in texts]) // CHARS)) + 1
-            for at, until in zip([0, *cuts], [*cuts, len(texts)]):
-                for doc_id, data in zip(doc_ids[at:until], encoder.encode(texts[at:until])):
-                    frame = compressor.compress(data + end)
-                    ids.append(None if doc_id is None else int(doc_id))
-                    counts.append(len(data) // ID.itemsize + 1)
-                    frames.append(frame)
-                    size += len(frame)
-                    if size >= BLOCK_BYTES:
-                        yield closed()
-                        ids, counts, frames, size, block = [], [], [], 0, block + 1
+            values = (part, block, name, ids[0], ids[-1], ids, counts, offsets, b"".join(frames))
+            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _BLOCK)], schema=_BLOCK)
+
+        for batch in text_runs(batches, "text"):
+            # The texts of a run are encoded together.
+            encoded = encoder.encode([text or "" for text in batch["text"].to_pylist()])
+            for doc_id, data in zip(batch["id"].to_pylist(), encoded):
+                frame = compressor.compress(data + end)
+                ids.append(doc_id)
+                counts.append(len(data) // ID.itemsize + 1)
+                frames.append(frame)
+                size += len(frame)
+                if size >= BLOCK_BYTES:
+                    yield closed()
+                    ids, counts, frames, size, block = [], [], [], 0, block + 1
         if ids:
             yield closed()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
      .repartitionByRange(parts, "id").sortWithinPartitions("id")
-     .mapInPandas(write, BLOCKS).write.parquet(f"{folder}/blocks"))
+     .mapInArrow(write, BLOCKS).write.parquet(f"{folder}/blocks"))
 
 
 def _frames(blocks: DataFrame, folder: str, schema: str, rows) -> DataFrame:
